@@ -203,9 +203,9 @@ def design_collinearity_check(spark: SparkSession, tables_dir: str) -> DataFrame
               "collinear_combination string")
 
 
-_SPLIT = ("((('0x' || substr(md5('42|' || order_id || '|' || line_no), 1, 8))::UBIGINT % 100) < 20)")
+SPLIT_SQL = ("((('0x' || substr(md5('42|' || order_id || '|' || line_no), 1, 8))::UBIGINT % 100) < 20)")
 
-TRAIN_TEST_SPLIT_SQL = sql.FEATURES_CTE + f"SELECT order_id, line_no, {_SPLIT} AS is_test FROM features"
+TRAIN_TEST_SPLIT_SQL = sql.FEATURES_CTE + f"SELECT order_id, line_no, {SPLIT_SQL} AS is_test FROM features"
 
 _COHORT_WHERE = {
     "quantity": "quantity IS NOT NULL AND unit_price IS NOT NULL AND base_price IS NOT NULL",
@@ -213,7 +213,7 @@ _COHORT_WHERE = {
     "uplift": "revenue >= 0 AND unit_price IS NOT NULL AND base_price IS NOT NULL",
 }
 
-MODEL_COHORT_COUNTS_SQL = sql.FEATURES_CTE + ", s AS (SELECT *, " + _SPLIT + " AS is_test FROM features)\n" + \
+MODEL_COHORT_COUNTS_SQL = sql.FEATURES_CTE + ", s AS (SELECT *, " + SPLIT_SQL + " AS is_test FROM features)\n" + \
     " UNION ALL ".join(
         f"SELECT '{c}' AS cohort, '{side}' AS side, count(*) AS rows FROM s WHERE ({w}) AND "
         f"{'' if side == 'test' else 'NOT '}is_test"
@@ -222,7 +222,7 @@ MODEL_COHORT_COUNTS_SQL = sql.FEATURES_CTE + ", s AS (SELECT *, " + _SPLIT + " A
 
 def _train_cte(cohort: str) -> str:
     return (f"train_{cohort} AS (SELECT * FROM features WHERE ({_COHORT_WHERE[cohort]}) "
-            f"AND NOT {_SPLIT})")
+            f"AND NOT {SPLIT_SQL})")
 
 
 _TRAIN = sql.FEATURES_CTE + ", " + ", ".join(_train_cte(c) for c in _COHORT_WHERE) + "\n"

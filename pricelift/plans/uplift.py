@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricelift import DISCOUNT_GRID
 from pricelift.operators import boosting, linear, recommend, scenarios
-from pricelift.plans.models import cohort_frame
+from pricelift.plans.models import SPLIT_SQL, cohort_frame
+from pricelift.plans import sql
 from pricelift.session import run_dir
 from pricelift.sources import tables
 
@@ -92,3 +93,20 @@ def pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.write_csv(recs, f"{out}/pricing_recommendations")
     return recommend.rank_offers(
         tables.read_csv(spark, f"{out}/pricing_recommendations", UPLIFT_SCHEMA))
+
+
+HOLDOUT_CTE = (sql.FEATURES_CTE + ", test AS (SELECT * FROM features WHERE revenue >= 0 AND "
+               "unit_price IS NOT NULL AND base_price IS NOT NULL AND " + SPLIT_SQL + ")")
+
+SCENARIOS_CTE = HOLDOUT_CTE + """, scen AS (
+  SELECT order_id, line_no, d AS discount_rate, base_price * d AS discount_applied,
+         base_price * (1 - d) AS unit_price, base_price, category, region, loyalty_tier, order_month
+  FROM test, (VALUES (0.0::DOUBLE), (0.05::DOUBLE), (0.10::DOUBLE), (0.15::DOUBLE),
+                     (0.20::DOUBLE)) g(d))"""
+
+DISCOUNT_SCENARIOS_SQL = SCENARIOS_CTE + " SELECT * FROM scen"
+
+HOLDOUT_SEGMENT_SIZES_SQL = HOLDOUT_CTE + """ SELECT category, region, loyalty_tier, count(*) AS m,
+  count(*) * count(*) AS pairs FROM test
+WHERE category IS NOT NULL AND region IS NOT NULL AND loyalty_tier IS NOT NULL
+GROUP BY ALL ORDER BY m DESC, category, region, loyalty_tier"""
