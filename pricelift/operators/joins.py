@@ -89,6 +89,9 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, suffix: str,
     if broadcast:
         out = fact.join(F.broadcast(dim), fact[key].eqNullSafe(dim[rkey]), "left")
         return out.drop(rkey)
+    if fact.isStreaming:
+        # A stream cannot be counted up front; join each micro-batch by shuffle.
+        return fact.join(dim, fact[key].eqNullSafe(dim[rkey]), "left").drop(rkey)
 
     hot = hot_keys(fact, key, policy.hot_key_share)
     if not hot:
