@@ -114,6 +114,31 @@ def learn_fills(train: DataFrame, numeric: tuple[str, ...],
     return fills, vocab
 
 
+def fit_cohort_preprocessors(split_rows: DataFrame, cohorts: tuple[str, ...],
+                             numeric: tuple[str, ...] = NUMERIC_PREDICTORS,
+                             categorical: tuple[str, ...] = CATEGORICAL_PREDICTORS) -> dict:
+    """Fills and vocabularies of several populations from one pass: each
+    aggregate only sees the training rows of its own population."""
+    aggs = []
+    for c in cohorts:
+        keep = F.coalesce(cohort_condition(c), F.lit(False)) & ~F.col("is_test")
+        aggs += [F.median(F.when(keep, F.col(n).cast("double"))).alias(f"{c}|{n}") for n in numeric]
+        aggs += [F.mode(F.when(keep, F.col(n)), True).alias(f"{c}|{n}") for n in categorical]
+        aggs += [F.array_sort(F.collect_set(F.when(keep, F.col(n)))).alias(f"{c}|levels|{n}")
+                 for n in categorical]
+    row = split_rows.agg(*aggs).first().asDict()
+    out = {}
+    for c in cohorts:
+        pre = Preprocessor(tuple(numeric), tuple(categorical))
+        pre.fills = {n: row[f"{c}|{n}"] for n in (*numeric, *categorical)}
+        empty = [n for n, v in pre.fills.items() if v is None]
+        if empty:
+            raise ValueError(f"no training values to learn a fill from in {c} columns {empty}")
+        pre.vocabulary = {n: list(row[f"{c}|levels|{n}"]) for n in categorical}
+        out[c] = pre
+    return out
+
+
 def fit_preprocessor(train: DataFrame, numeric: tuple[str, ...] = NUMERIC_PREDICTORS,
                      categorical: tuple[str, ...] = CATEGORICAL_PREDICTORS) -> Preprocessor:
     pre = Preprocessor(tuple(numeric), tuple(categorical))

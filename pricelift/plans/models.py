@@ -58,27 +58,36 @@ def fit_cohort_preprocessor(frame: DataFrame) -> preprocess.Preprocessor:
     return preprocess.fit_preprocessor(frame.where(~F.col("is_test")))
 
 
+def _all_preprocessors(spark: SparkSession, tables_dir: str) -> dict:
+    return preprocess.fit_cohort_preprocessors(split_features(spark, tables_dir),
+                                               tuple(preprocess.COHORT_TARGETS))
+
+
 def impute_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every population's learned fills, from one pass over the features."""
     rows = []
-    for name in preprocess.COHORT_TARGETS:
-        pre = fit_cohort_preprocessor(cohort_frame(spark, tables_dir, name))
+    for name, pre in _all_preprocessors(spark, tables_dir).items():
         rows += [(name, c, v) for c, v in pre.fill_table_rows()]
     return spark.createDataFrame(rows, "cohort string, column_name string, fill_value string")
 
 
 def approx_fill_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = []
-    for name in preprocess.COHORT_TARGETS:
-        train = cohort_frame(spark, tables_dir, name).where(~F.col("is_test"))
-        med = preprocess.approx_medians(train, NUMERIC_PREDICTORS)
-        rows += [(name, c, None if med[c] is None else float(med[c])) for c in NUMERIC_PREDICTORS]
+    """Approximate training medians of every population, from one pass."""
+    df = split_features(spark, tables_dir)
+    names = tuple(preprocess.COHORT_TARGETS)
+    aggs = []
+    for name in names:
+        keep = F.coalesce(preprocess.cohort_condition(name), F.lit(False)) & ~F.col("is_test")
+        aggs += [F.percentile_approx(F.when(keep, F.col(c).cast("double")), 0.5, 100_000)
+                 .alias(f"{name}|{c}") for c in NUMERIC_PREDICTORS]
+    med = df.agg(*aggs).first().asDict()
+    rows = [(name, c, med[f"{name}|{c}"]) for name in names for c in NUMERIC_PREDICTORS]
     return spark.createDataFrame(rows, "cohort string, column_name string, approx_median double")
 
 
 def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
-    for name in preprocess.COHORT_TARGETS:
-        pre = fit_cohort_preprocessor(cohort_frame(spark, tables_dir, name))
+    for name, pre in _all_preprocessors(spark, tables_dir).items():
         rows += [(name, *r) for r in pre.vocabulary_rows()]
     return spark.createDataFrame(
         rows, "cohort string, column_name string, level string, position int, indicator string")
