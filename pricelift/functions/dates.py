@@ -38,3 +38,16 @@ def parse_date(c: Column) -> Column:
         F.when(c.rlike(_DAY_FIRST), F.try_to_date(dmy, "y-M-d"))
         .when(c.rlike(_ISO), F.try_to_date(c, "y-M-d"))
     )
+
+
+def date_stages() -> list:
+    """:func:`parse_date` as staged steps that evaluate each pattern once: a
+    day-first value is rewritten as year-month-day, a two-digit year gets its
+    century, then only an ISO-shaped result is parsed."""
+    return [
+        lambda x: F.regexp_replace(x, _DAY_FIRST, "$4-$3-$1"),
+        lambda x: F.when(x.rlike(r"^[0-9]{2}-"),
+                         F.concat(F.when(F.substring(x, 1, 2).cast("int") >= CENTURY_PIVOT,
+                                         F.lit("19")).otherwise(F.lit("20")), x)).otherwise(x),
+        lambda x: F.when(x.rlike(_ISO), F.try_to_date(x, "y-M-d")),
+    ]

@@ -34,3 +34,13 @@ def round_quantity(c: Column) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, null when b is zero or null."""
     return F.try_divide(a, b)
+
+
+def number_stages(c: Column) -> list:
+    """The steps of :func:`clean_number` as separate expressions, each over the
+    previous result, for staged projections that evaluate each regex once."""
+    return [
+        lambda x: strip_edges(F.translate(x, ",", ".")),
+        lambda x: F.when(x.rlike(NUMBER_PATTERN), x.cast("double")),
+        lambda x: F.when(F.abs(x) != F.lit(float("inf")), x),
+    ]

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelift.functions import clean_number, normalize_label, parse_date, round_quantity
+from pricelift.functions.dates import date_stages
+from pricelift.functions.numbers import number_stages
 
 SALES_LABELS = ("delivery_status", "payment_method", "region")
 PRODUCT_LABELS = ("category", "supplier_code")
@@ -23,15 +25,34 @@ SALES_COLUMNS = (
 )
 
 
+def staged(df: DataFrame, numbers: tuple[str, ...] = (), dates: tuple[str, ...] = ()) -> DataFrame:
+    """Parse number and date columns in place, one projection per step, so that
+    each pattern runs once per value (a step's result is used twice by the
+    next, which keeps the optimiser from inlining it)."""
+    steps = max(len(number_stages(None)), len(date_stages()))
+    for i in range(steps):
+        cols = {}
+        for n in numbers:
+            st = number_stages(None)
+            if i < len(st):
+                cols[n] = st[i](F.col(n))
+        for n in dates:
+            st = date_stages()
+            if i < len(st):
+                cols[n] = st[i](F.col(n))
+        df = df.withColumns(cols)
+    return df
+
+
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every raw sales line with cleaned, typed values; nothing is dropped."""
     c = F.col
-    return raw.select(
-        "order_id", "line_no", "customer_id", "product_id",
-        parse_date(c("order_date")).alias("order_date"),
-        round_quantity(clean_number(c("quantity"))).alias("quantity"),
-        clean_number(c("unit_price")).alias("unit_price"),
-        F.coalesce(clean_number(c("discount_applied")), F.lit(0.0)).alias("discount_applied"),
+    parsed = staged(raw, ("quantity", "unit_price", "discount_applied"), ("order_date",))
+    return parsed.select(
+        "order_id", "line_no", "customer_id", "product_id", "order_date",
+        round_quantity(c("quantity")).alias("quantity"),
+        "unit_price",
+        F.coalesce(c("discount_applied"), F.lit(0.0)).alias("discount_applied"),
         *[normalize_label(c(n)).alias(n) for n in SALES_LABELS],
         "loaded_at",
     )
@@ -65,21 +86,18 @@ def sales_rejects(raw: DataFrame) -> DataFrame:
 def clean_products(raw: DataFrame) -> DataFrame:
     """Typed catalogue rows; repeated rows and repeated product ids stay."""
     c = F.col
-    return raw.select(
-        "product_id",
-        parse_date(c("launch_date")).alias("launch_date"),
+    return staged(raw, ("base_price",), ("launch_date",)).select(
+        "product_id", "launch_date",
         *[normalize_label(c(n)).alias(n) for n in PRODUCT_LABELS],
-        clean_number(c("base_price")).alias("base_price"),
-        "product_name",
+        "base_price", "product_name",
     )
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Typed customer rows; labels are normalised but not merged ('f' stays apart from 'female')."""
     c = F.col
-    return raw.select(
-        "customer_id",
-        parse_date(c("signup_date")).alias("signup_date"),
+    return staged(raw, (), ("signup_date",)).select(
+        "customer_id", "signup_date",
         *[normalize_label(c(n)).alias(n) for n in CUSTOMER_LABELS],
     )
 
