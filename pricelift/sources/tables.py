@@ -19,6 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores
+    round-robin over all of them.
+
+    A small file written as a single row group is read by one task however it
+    is split, so every narrow step after it (cleaning, broadcast joins, model
+    input) would run on one core.  A large input already has a partition per
+    file block and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(df: DataFrame) -> DataFrame:
     """Turn missing-value tokens into nulls in every text column; change nothing else."""
     return df.select(*[
@@ -30,7 +45,8 @@ def read_raw(df: DataFrame) -> DataFrame:
 
 
 def read_raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw(read_table(spark, tables_dir, "sales_data"))
+    """The sales fact with missing tokens nulled, spread over every core."""
+    return read_raw(spread(read_table(spark, tables_dir, "sales_data")))
 
 
 def read_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
