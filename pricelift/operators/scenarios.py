@@ -51,17 +51,18 @@ def discount_scenarios(test_rows: DataFrame, rates=DISCOUNT_GRID,
 
 def score_with_baseline(test_rows: DataFrame, scorer: Scorer, rates=DISCOUNT_GRID) -> DataFrame:
     """Scenario rows with ``prediction`` (p) and the same line's depth-0
-    prediction ``baseline`` (b).  Each line is scored once per depth."""
+    prediction ``baseline`` (b).
+
+    One narrow pipeline: each line is scored at depth 0, then expanded over
+    the grid and scored per depth, so the input is read once and nothing is
+    joined or unioned back to its baseline."""
     rates = _check_grid(rates)
     base = scorer(apply_depth(test_rows.withColumn("discount_rate", F.lit(0.0))))
     base = base.withColumnRenamed("prediction", "baseline")
-    others = [r for r in rates if r != 0.0]
-    at_zero = base.withColumn("prediction", F.col("baseline"))
-    if not others:
-        return at_zero
-    grid = F.array(*[F.lit(r) for r in others])
+    grid = F.array(*[F.lit(r) for r in rates])
     moved = scorer(apply_depth(base.withColumn("discount_rate", F.explode(grid))))
-    return at_zero.unionByName(moved)
+    return moved.withColumn("prediction", F.when(F.col("discount_rate") == 0.0, F.col("baseline"))
+                            .otherwise(F.col("prediction")))
 
 
 def uplift_by_segment(scored: DataFrame, pairing: str = "segment",

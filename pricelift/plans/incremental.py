@@ -10,12 +10,14 @@ write and the record simply repeats the same replacement on restart.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricelift.operators.cleaning import clean_customers, clean_products, clean_sales
 from pricelift.operators.features import FEATURE_COLUMNS, features_from_clean
+from pricelift.operators.joins import fits_broadcast
 from pricelift.plans import features as PF
 from pricelift.session import run_dir
 from pricelift.sources import tables
@@ -45,17 +47,28 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
         present = [r[0] for r in sales.select(LOAD_DAY).distinct().collect()]
         done = _finished_days(spark, progress)
         days = sorted(d for d in present if d not in done)
-    products, customers = clean_products(raw_products), clean_customers(raw_customers)
+    # The dimensions are cleaned and size-checked once for all runs; when both
+    # fit the broadcast policy no run measures them again.
+    products = clean_products(raw_products).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = clean_customers(raw_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    broadcast = (fits_broadcast(products) and fits_broadcast(customers)) or None
     for start in range(0, len(days), days_per_run):
         chunk = days[start:start + days_per_run]
         batch = sales.where(F.col(LOAD_DAY).isin(*chunk))
-        rows = features_from_clean(clean_sales(batch), products, customers).withColumn(
+        rows = features_from_clean(clean_sales(batch), products, customers,
+                                   broadcast=broadcast).withColumn(
             LOAD_DAY, F.to_date("loaded_at"))
+        # Gather each day's rows before the partitioned write, so a day lands in
+        # a few files rather than one per task; adaptive execution splits a
+        # day too large for one task and packs small days together.
+        rows = rows.hint("rebalance", LOAD_DAY)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_DAY).parquet(table))
         stamp = spark.createDataFrame([(d,) for d in chunk], f"{LOAD_DAY} date") \
             .withColumn("finished_at", F.current_timestamp())
         stamp.write.mode("append").parquet(progress)
+    products.unpersist()
+    customers.unpersist()
     return spark.read.parquet(table)
 
 

@@ -47,9 +47,12 @@ def uplift_model(spark: SparkSession, tables_dir: str,
     return _FITTED[key]
 
 
-def uplift_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def uplift_model_metrics(spark: SparkSession, tables_dir: str,
+                         holdout: DataFrame | None = None) -> DataFrame:
     fit = uplift_model(spark, tables_dir)
-    return linear.regression_metrics(fit.score(holdout_rows(spark, tables_dir)), "revenue")
+    if holdout is None:
+        holdout = holdout_rows(spark, tables_dir)
+    return linear.regression_metrics(fit.score(holdout), "revenue")
 
 
 def discount_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,18 +64,27 @@ def holdout_segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.segment_sizes(holdout_rows(spark, tables_dir))
 
 
-def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str) -> DataFrame:
+def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str,
+                   holdout: DataFrame | None = None) -> DataFrame:
     fit = uplift_model(spark, tables_dir)
-    scored = scenarios.score_with_baseline(holdout_rows(spark, tables_dir), fit.score, DISCOUNT_GRID)
+    if holdout is None:
+        holdout = holdout_rows(spark, tables_dir)
+    scored = scenarios.score_with_baseline(holdout, fit.score, DISCOUNT_GRID)
     return scenarios.uplift_by_segment(scored, pairing)
 
 
 def store_uplift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Report the model's holdout metrics, store the segment-paired uplift
     table as a headed CSV and return the stored rows."""
-    metrics = uplift_model_metrics(spark, tables_dir).first()
+    fit = uplift_model(spark, tables_dir)
+    # Metrics and scenarios both read the holdout; derive it from the raw
+    # tables once for the two passes (recomputed from lineage if lost).
+    holdout = holdout_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = linear.regression_metrics(fit.score(holdout), "revenue").first()
     log.info("uplift model holdout: rows=%s rmse=%s r2=%s", *metrics)
-    tables.write_csv(learned_uplift(spark, tables_dir, "segment"), f"{out_dir}/discount_uplift_by_segment")
+    tables.write_csv(learned_uplift(spark, tables_dir, "segment", holdout),
+                     f"{out_dir}/discount_uplift_by_segment")
+    holdout.unpersist()
     stored = tables.read_csv(spark, f"{out_dir}/discount_uplift_by_segment", UPLIFT_SCHEMA)
     return scenarios.order_uplift(stored)
 
