@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,11 +29,16 @@ def spread(df: DataFrame) -> DataFrame:
     is split, so every narrow step after it (cleaning, broadcast joins, model
     input) would run on one core.  A large input already has a partition per
     file block and is returned unchanged, with no shuffle.
+
+    The spread rows are counted as an observed metric, which also keeps the
+    optimizer from moving later filters (the cleaning rules) below the
+    exchange and back onto the single scan task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores).observe(f"spread_rows_{uuid.uuid4().hex[:12]}",
+                                         F.count(F.lit(1)).alias("rows"))
 
 
 def read_raw(df: DataFrame) -> DataFrame:
