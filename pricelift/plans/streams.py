@@ -16,8 +16,12 @@ from pricelift.streaming import sales as S
 
 def _inputs(spark: SparkSession, tables_dir: str):
     path = f"{tables_dir.rstrip('/')}/sales_data.parquet"
-    schema = tables.read_table(spark, tables_dir, "sales_data").schema
-    stream = S.sales_stream(spark, path, schema)
+    static = tables.read_table(spark, tables_dir, "sales_data")
+    # Spread micro-batches only when the files are read in fewer tasks than
+    # there are cores, as the batch jobs do.
+    cores = spark.sparkContext.defaultParallelism
+    spread_to = cores if static.rdd.getNumPartitions() < cores else None
+    stream = S.sales_stream(spark, path, static.schema, spread_to=spread_to)
     return stream, tables.read_raw_products(spark, tables_dir), tables.read_raw_customers(spark, tables_dir)
 
 

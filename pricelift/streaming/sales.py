@@ -24,9 +24,15 @@ from pricelift.sources import tables
 GRACE_DAYS = 30
 
 
-def sales_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1,
+                 spread_to: int | None = None) -> DataFrame:
     """Raw sales lines as a stream, missing-value tokens as nulls.  ``path`` is
-    a folder that receives Parquet files, or a single file (then read as one batch)."""
+    a folder that receives Parquet files, or a single file (then read as one batch).
+
+    ``spread_to`` round-robins every micro-batch over that many partitions,
+    for feeds whose files are single blocks (one task per file otherwise);
+    the spread rows are an observed metric of each batch's progress, which
+    also keeps the cleaning filters after the exchange."""
     import os
     reader = spark.readStream.schema(schema)
     if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
@@ -35,7 +41,11 @@ def sales_stream(spark: SparkSession, path: str, schema, files_per_batch: int |
         path = path + "*"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return tables.read_raw(reader.parquet(path))
+    stream = reader.parquet(path)
+    if spread_to:
+        stream = stream.repartition(spread_to).observe(
+            "stream_spread_rows", F.count(F.lit(1)).alias("rows"))
+    return tables.read_raw(stream)
 
 
 def feature_stream(stream: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
