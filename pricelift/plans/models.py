@@ -110,6 +110,10 @@ class CohortModel:
     def metrics(self) -> DataFrame:
         return linear.regression_metrics(self.test_scores(), self.target)
 
+    def release(self) -> None:
+        """Drop the cached frame once every result taken from it is stored or collected."""
+        self.frame.unpersist()
+
 
 def _model_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Fit, report metrics, store the coefficient table as CSV and return it."""
@@ -124,6 +128,7 @@ def _model_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     head = m.fit.coefficient_rows()[:10]
     tail = m.fit.coefficient_rows()[-10:]
     log.info("%s model strongest drivers: %s; weakest: %s", name, head, tail)
+    m.release()
     return spark.read.option("header", True).schema("feature string, coefficient double").csv(
         f"{out}/{name}_model_coefficients")
 
@@ -138,8 +143,9 @@ def revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _metrics(spark, tables_dir, name):
     m = CohortModel(spark, tables_dir, name)
-    return spark.createDataFrame([tuple(m.metrics().first())],
-                                 "test_rows bigint, rmse double, r2 double")
+    row = tuple(m.metrics().first())
+    m.release()
+    return spark.createDataFrame([row], "test_rows bigint, rmse double, r2 double")
 
 
 def quantity_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +157,9 @@ def revenue_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drivers(spark, tables_dir, name, end):
-    fit = CohortModel(spark, tables_dir, name).fit
-    rows = fit.coefficient_rows()
+    m = CohortModel(spark, tables_dir, name)
+    m.release()
+    rows = m.fit.coefficient_rows()
     rows = rows[:10] if end == "head" else rows[-10:]
     return spark.createDataFrame([(f, float(c), i) for i, (f, c) in enumerate(rows)],
                                  "feature string, coefficient double, pos int").orderBy("pos").drop("pos")
