@@ -8,7 +8,7 @@ partial row per partition, never a skewed task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelift.functions import round_half_even, safe_div
@@ -104,6 +104,28 @@ def lines_and_revenue_by(features: DataFrame, *keys: str) -> DataFrame:
     return ranked(out, "revenue", keys)
 
 
+def revenue_share_by(features: DataFrame, *keys: str) -> DataFrame:
+    """Per key: lines, revenue, revenue of discounted lines, and each as a
+    share of its total over all keys; largest revenue first.
+
+    The fact is aggregated once; the totals are summed over the grouped
+    table, which holds one row per key (bounded by the number of levels),
+    so only that small table meets in one partition.  A share is null
+    when its total is zero."""
+    per_key = features.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _revenue_sum().alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("discount_flag"), F.col("revenue"))), F.lit(0.0))
+        .alias("discounted_revenue"))
+    every_key = Window.partitionBy()
+    out = per_key.withColumns({
+        "revenue_share": safe_div(F.col("revenue"), F.sum("revenue").over(every_key)),
+        "discounted_revenue_share": safe_div(F.col("discounted_revenue"),
+                                             F.sum("discounted_revenue").over(every_key)),
+    })
+    return ranked(out, "revenue", keys)
+
+
 def discount_usage(features: DataFrame, by: str = "category") -> DataFrame:
     """Rows, discounted rows, mean discount including zeros and discounted share per key."""
     out = (features.groupBy(by)

@@ -103,6 +103,12 @@ def revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.lines_and_revenue_by(features(spark, tables_dir), "category", "region", "loyalty_tier")
 
 
+def segment_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where revenue, and the revenue of discounted lines, comes from: each
+    customer segment's share of both totals."""
+    return R.revenue_share_by(features(spark, tables_dir), "category", "region", "loyalty_tier")
+
+
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.revenue_by_month(features(spark, tables_dir))
 
@@ -202,6 +208,18 @@ FROM features GROUP BY {k} ORDER BY revenue DESC NULLS LAST, {order}"""
 
 REVENUE_BY_SEGMENT_SQL = _lines_revenue_sql("category", "region", "loyalty_tier")
 REVENUE_BY_PAYMENT_METHOD_SQL = _lines_revenue_sql("payment_method")
+
+SEGMENT_REVENUE_SHARE_SQL = _F + """, per_key AS (
+  SELECT category, region, loyalty_tier, count(*) AS lines, coalesce(sum(revenue), 0) AS revenue,
+         coalesce(sum(CASE WHEN discount_flag THEN revenue END), 0) AS discounted_revenue
+  FROM features GROUP BY category, region, loyalty_tier)
+SELECT *, CASE WHEN sum(revenue) OVER () = 0 THEN NULL
+               ELSE revenue / sum(revenue) OVER () END AS revenue_share,
+          CASE WHEN sum(discounted_revenue) OVER () = 0 THEN NULL
+               ELSE discounted_revenue / sum(discounted_revenue) OVER () END AS discounted_revenue_share
+FROM per_key
+ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST, region ASC NULLS LAST,
+         loyalty_tier ASC NULLS LAST"""
 REVENUE_BY_SUPPLIER_SQL = _lines_revenue_sql("supplier_code")
 
 REVENUE_BY_MONTH_SQL = _F + """SELECT order_year, order_month, count(*) AS lines,

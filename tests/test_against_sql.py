@@ -12,7 +12,7 @@ CASES = [
     (PR, "revenue_by_region"), (PR, "discount_usage_by_category"), (PR, "discount_usage_by_region"),
     (PR, "discount_usage_by_loyalty_tier"), (PR, "discount_vs_no_discount"),
     (PR, "delivery_impact"), (PR, "top_categories_by_revenue"), (PR, "discount_rate_chart_data"),
-    (PR, "delivery_revenue_chart_data"), (PR, "revenue_by_segment"), (PR, "revenue_by_month"),
+    (PR, "delivery_revenue_chart_data"), (PR, "revenue_by_segment"), (PR, "segment_revenue_share"), (PR, "revenue_by_month"),
     (PR, "revenue_by_payment_method"), (PR, "revenue_by_supplier"),
     (PR, "top_products_by_revenue"), (PR, "top_customers_by_revenue"),
     (PR, "category_discount_depth_revenue"), (PQ, "unmatched_sales_keys"),
@@ -24,7 +24,8 @@ CASES = [
 
 ORDERED = {"kpi_overall", "revenue_by_category", "revenue_by_region", "discount_usage_by_category",
            "delivery_impact", "revenue_by_month", "top_products_by_revenue",
-           "top_customers_by_revenue", "category_discount_depth_revenue", "revenue_by_segment"}
+           "top_customers_by_revenue", "category_discount_depth_revenue", "revenue_by_segment",
+           "segment_revenue_share"}
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
