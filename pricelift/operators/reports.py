@@ -126,6 +126,45 @@ def revenue_share_by(features: DataFrame, *keys: str) -> DataFrame:
     return ranked(out, "revenue", keys)
 
 
+def discount_response_slope(split_features: DataFrame, by: str = "category",
+                            x: str = "discount_pct_vs_base", y: str = "quantity") -> DataFrame:
+    """Per key, the least-squares line of ``y`` on ``x`` fitted on training
+    rows (``is_test`` false), with the holdout rows' root mean squared error.
+
+    One grouped pass: the fit comes from population covariance and variance
+    of the training rows, the holdout error from the holdout rows' sums of
+    y, x, y*y, x*x and x*y, expanded around the fitted line, so nothing is
+    joined back.  Rows lacking x or y are left out; the slope is null where
+    the training rows hold a single x value."""
+    train, test = ~F.col("is_test"), F.col("is_test")
+    xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
+    both = xv.isNotNull() & yv.isNotNull()
+
+    def tsum(e: Column) -> Column:
+        return F.sum(F.when(test & both, e))
+
+    stats = split_features.where(both).groupBy(by).agg(
+        F.count_if(train).alias("train_lines"),
+        F.covar_pop(F.when(train, xv), F.when(train, yv)).alias("__cov"),
+        F.var_pop(F.when(train, xv)).alias("__var"),
+        F.avg(F.when(train, xv)).alias("__mx"),
+        F.avg(F.when(train, yv)).alias("__my"),
+        F.count_if(test).alias("test_lines"),
+        tsum(yv).alias("__sy"), tsum(xv).alias("__sx"), tsum(yv * yv).alias("__syy"),
+        tsum(xv * xv).alias("__sxx"), tsum(xv * yv).alias("__sxy"))
+    b = safe_div(F.col("__cov"), F.when(F.col("__var") != 0, F.col("__var")))
+    a = F.col("__my") - F.col("slope") * F.col("__mx")
+    c = F.col
+    sse = (c("__syy") - 2 * c("intercept") * c("__sy") - 2 * c("slope") * c("__sxy")
+           + c("test_lines") * c("intercept") * c("intercept")
+           + 2 * c("intercept") * c("slope") * c("__sx") + c("slope") * c("slope") * c("__sxx"))
+    out = (stats.withColumn("slope", b).withColumn("intercept", a)
+           .withColumn("test_rmse", F.sqrt(safe_div(F.greatest(sse, F.lit(0.0)),
+                                                    c("test_lines").cast("double")))))
+    return out.select(by, "train_lines", "slope", "intercept", "test_lines", "test_rmse") \
+        .orderBy(F.col(by).asc_nulls_last())
+
+
 def discount_usage(features: DataFrame, by: str = "category") -> DataFrame:
     """Rows, discounted rows, mean discount including zeros and discounted share per key."""
     out = (features.groupBy(by)

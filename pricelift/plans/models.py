@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelift import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 from pricelift.operators import linear, preprocess
+from pricelift.operators import reports as R
 from pricelift.operators.split import with_split
 from pricelift.plans import sql
 from pricelift.plans.features import features
@@ -48,6 +49,13 @@ def model_cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def discount_depth_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how many more units a line sells per unit of discount
+    depth (the least-squares slope of quantity on discount / list price),
+    fitted on the training side of the split and checked on the holdout."""
+    return R.discount_response_slope(split_features(spark, tables_dir), "category")
+
+
 def cohort_frame(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One population with its split flag, narrowed to the model columns."""
     return preprocess.cohort(split_features(spark, tables_dir), name).select(
@@ -223,6 +231,21 @@ SPLIT_SQL = ("((('0x' || substr(md5('42|' || order_id || '|' || line_no), 1, 8))
 
 TRAIN_TEST_SPLIT_SQL = sql.FEATURES_CTE + f"SELECT order_id, line_no, {SPLIT_SQL} AS is_test FROM features"
 
+DISCOUNT_DEPTH_ELASTICITY_SQL = sql.FEATURES_CTE + f""", d AS (
+  SELECT category, discount_pct_vs_base AS x, quantity::DOUBLE AS y, {SPLIT_SQL} AS is_test
+  FROM features WHERE quantity IS NOT NULL AND discount_pct_vs_base IS NOT NULL),
+fit AS (
+  SELECT category, count(*) FILTER (WHERE NOT is_test) AS train_lines,
+         regr_slope(y, x) FILTER (WHERE NOT is_test) AS slope,
+         regr_intercept(y, x) FILTER (WHERE NOT is_test) AS intercept
+  FROM d GROUP BY category)
+SELECT f.category, f.train_lines, f.slope, f.intercept,
+       count(*) FILTER (WHERE d.is_test) AS test_lines,
+       sqrt(avg(power(d.y - f.intercept - f.slope * d.x, 2)) FILTER (WHERE d.is_test)) AS test_rmse
+FROM fit f JOIN d ON f.category IS NOT DISTINCT FROM d.category
+GROUP BY f.category, f.train_lines, f.slope, f.intercept
+ORDER BY f.category ASC NULLS LAST"""
+
 _COHORT_WHERE = {
     "quantity": "quantity IS NOT NULL AND unit_price IS NOT NULL AND base_price IS NOT NULL",
     "revenue": "revenue >= 0",

@@ -17,6 +17,7 @@ CASES = [
     (PR, "top_products_by_revenue"), (PR, "top_customers_by_revenue"),
     (PR, "category_discount_depth_revenue"), (PQ, "unmatched_sales_keys"),
     (PQ, "duplicate_dimension_keys"), (PQ, "unparseable_values"), (PM, "train_test_split"),
+    (PM, "discount_depth_elasticity"),
     (PM, "model_cohort_counts"), (PM, "impute_fill_values"), (PM, "one_hot_vocabulary"),
     (PU, "discount_scenarios"), (PU, "holdout_segment_sizes"), (PS, "stream_daily_revenue"),
     (PS, "stream_dedup_sales_lines"), (PS, "stream_kpis"),
@@ -25,7 +26,7 @@ CASES = [
 ORDERED = {"kpi_overall", "revenue_by_category", "revenue_by_region", "discount_usage_by_category",
            "delivery_impact", "revenue_by_month", "top_products_by_revenue",
            "top_customers_by_revenue", "category_discount_depth_revenue", "revenue_by_segment",
-           "segment_revenue_share"}
+           "segment_revenue_share", "discount_depth_elasticity"}
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
