@@ -70,7 +70,7 @@ class SentenceModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic", per_class: int = 2000, max_bytes: int = 20_000) -> DataFrame:
+                    label: str = "toxic", per_class: int = 1000, max_bytes: int = 20_000) -> DataFrame:
     """At most ``per_class`` texts of each label, of up to ``max_bytes`` bytes, in hash order.
 
     Rows with a null label, key or text are left out; a key labelled twice is toxic
@@ -84,12 +84,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
             .join(F.broadcast(by_hash[0].union(by_hash[1])), "_key").select("text", "label"))
 
 
-def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float = 1e-3,
-        evidence: float = 12.0) -> SentenceModel:
+def fit(sample: pd.DataFrame, steps: int = 150, rate: float = 0.1, ridge: float = 1e-3,
+        evidence: float = 1.5, times: float = 5.0) -> SentenceModel:
     """Fit the sentence model to ``text`` and ``label`` by gradient steps on the noisy-or.
 
-    ``evidence`` is the least log-likelihood-ratio statistic of a feature's document
-    counts. Without both labels, or without evidence, every score is 0.
+    A feature takes part if it is over ``times`` as common in toxic documents as in
+    clean ones, with a log-likelihood-ratio statistic of ``evidence`` times the logarithm of the
+    number of features or more, so that few pass by chance. Without both labels, or without evidence, every score is 0.
     """
     sample = sample.drop_duplicates("text")
     y = sample["label"].to_numpy("int64")
@@ -104,13 +105,14 @@ def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float
 
     def surprise(f: str) -> float:
         a, b = counts[1][f], counts[0][f]
-        if a * n[0] <= b * n[1]:
+        if a * n[0] <= times * b * n[1]:
             return 0.0
         p, rates = (a + b) / n.sum(), ((a, n[1]), (b, n[0]))
         return 2 * sum(k * np.log(k / m / p) if k else 0 for k, m in rates) + 2 * sum(
             (m - k) * np.log((m - k) / m / (1 - p)) if m > k else 0 for k, m in rates)
 
-    vocabulary = {f: i for i, f in enumerate(sorted(f for f in counts[1] if surprise(f) >= evidence))}
+    least = evidence * np.log(len(counts[1]) + 1)
+    vocabulary = {f: i for i, f in enumerate(sorted(f for f in counts[1] if surprise(f) >= least))}
     rows = [(d, sorted(vocabulary[f] for f in s if f in vocabulary)) for d, bag in enumerate(bags) for s in bag]
     rows = [(d, fs) for d, fs in rows if fs]
     if not rows:
@@ -126,12 +128,13 @@ def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float
         p = 1 / (1 + np.exp(-z))
         total = np.bincount(doc, np.logaddexp(0, z), len(y))  # minus the log of "every sentence is clean"
         pull = np.where(y == 1, -1 / np.expm1(np.maximum(total, 1e-6)), 1.0)[doc] * p
-        slope = np.append(np.bincount(at * 0 + feature, pull[at], len(w)) / len(y) + ridge * w,
+        slope = np.append(np.bincount(feature, pull[at], len(w)) / len(y) + ridge * w,
                           pull.sum() / len(y) + ridge * (bias + 3))
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return SentenceModel({f: float(w[i]) for f, i in vocabulary.items()}, float(bias))
+    # Features without real weight would give clean sentences the bias as their score.
+    return SentenceModel({f: float(w[i]) for f, i in vocabulary.items() if w[i] > 0.5}, float(bias))
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text",
