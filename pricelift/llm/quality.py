@@ -8,6 +8,8 @@ every document is kept or not by comparing the score with a fixed threshold.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -35,9 +37,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     """``buckets`` log-likelihood ratios of trusted documents against the whole corpus.
 
     The corpus counts cover every document. The trusted side is at most
-    ``max_trusted`` of the keys in ``trusted``, in hash order, and ``prior`` is the
-    strength, per bucket, of the corpus's own distribution added to it. Without
-    trusted documents or words every weight is 0.
+    ``max_trusted`` of the keys in ``trusted``, in hash order. ``prior`` is added to
+    each bucket's trusted count and to its expected count, so buckets with little
+    evidence weigh little. Without trusted documents or words every weight is 0.
     """
     chosen = (trusted.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
               .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
@@ -51,9 +53,8 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
         corpus[r.bucket], target[r.bucket] = r.n, r.t
     if not target.sum():
         return np.zeros(buckets)
-    share = (corpus + 1) / (corpus + 1).sum()
-    mixed = (target + prior * buckets * share) / (target.sum() + prior * buckets)
-    return np.log(mixed / share)
+    expected = corpus * target.sum() / corpus.sum()
+    return np.log((target + prior) / (expected + prior))
 
 
 def repeated_words(hashes: str) -> Column:
@@ -78,7 +79,7 @@ def repeated_words(hashes: str) -> Column:
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))[0].cast("long")
 
 
-def quality_rules(docs: DataFrame, weights: np.ndarray, text: str = "text", threshold: float = -0.17) -> DataFrame:
+def quality_rules(docs: DataFrame, weights: np.ndarray, text: str = "text", threshold: float = -0.12) -> DataFrame:
     """``docs`` without ``text`` but with counts, ``score`` and the verdict of every whole text.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``
@@ -90,7 +91,7 @@ def quality_rules(docs: DataFrame, weights: np.ndarray, text: str = "text", thre
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"]
     keep = docs.drop(text, *added).columns
     body = F.coalesce(F.col("_body"), F.lit(""))
-    table = F.lit(weights.astype("float64"))
+    table = F.from_json(F.lit(json.dumps(weights.round(6).tolist())), "array<double>")
     lines = F.filter(F.split(body, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = (docs.select(*keep, F.col(text).alias("_body"))
                 .withColumn("_words", _words("_body"))
