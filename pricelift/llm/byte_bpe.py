@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import json
 import zlib
 
 import pandas as pd
@@ -42,23 +41,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def rank_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal, in slots by CRC-32, as looking up a large literal map is slow."""
-    slots: list[list] = [[] for _ in range(SLOTS)]
+    """The ranks as a literal, in slots by CRC-32: looking up a large literal map is slow.
+
+    A slot is a text such as ``;7468=000400;696e=000259``, with pieces in hexadecimal.
+    """
+    slots: list[list[str]] = [[] for _ in range(SLOTS)]
     for piece, rank in ranks.items():
-        slots[zlib.crc32(piece) % SLOTS].append({"p": base64.b64encode(piece).decode(), "r": rank})
-    return F.from_json(F.lit(json.dumps(slots)), "array<array<struct<p:binary,r:int>>>")
+        slots[zlib.crc32(piece.hex().encode()) % SLOTS].append(f";{piece.hex()}={rank:06d}")
+    return F.split(F.lit(",".join(map("".join, slots))), ",")
 
 
 def encode_words(words: DataFrame, ranks: dict[bytes, int], word: str = "word", into: str = "ids") -> DataFrame:
     """``words`` with the token ids of the binary column ``word``; null and empty words have none."""
-    table = rank_table(ranks)
-
-    def rank(piece: Column) -> Column:
-        slot = F.get(table, (F.crc32(piece) % SLOTS).cast("int"))
-        return F.get(F.filter(slot, lambda e: e["p"] == piece), F.lit(0))["r"]
+    def rank(table: Column, piece: Column) -> Column:
+        slot = F.get(table, (F.crc32(piece.cast("binary")) % SLOTS).cast("int"))
+        # Without the piece the whole slot is left, which starts with ";" and is no number.
+        after = F.call_function("substring_index", slot, F.concat(F.lit(";"), piece, F.lit("=")), F.lit(-1))
+        return F.substring(after, 1, 6).try_cast("int")
 
-    def merge(pieces: Column, _: Column) -> Column:
-        ranks_here = F.transform(pieces, lambda p, i: rank(F.concat(p, F.get(pieces, i + 1))))
+    def merge(table: Column, pieces: Column) -> Column:
+        ranks_here = F.transform(pieces, lambda p, i: rank(table, F.concat(p, F.get(pieces, i + 1))))
 
         def merged(r: Column) -> Column:
             at = F.array_position(r, F.array_min(r)).cast("int")
@@ -68,11 +70,17 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], word: str = "word",
 
         return F.get(F.transform(F.array(ranks_here), merged), F.lit(0))
 
-    w = F.coalesce(F.col(word), F.lit(b""))
-    singles = F.filter(F.transform(F.sequence(F.lit(1), F.length(w) + 1), lambda i: F.substring(w, i, F.lit(1))),
-                       lambda b: F.length(b) > 0)
-    pieces = F.transform(F.array(singles), lambda s: F.aggregate(F.slice(s, F.lit(2), F.size(s)), s, merge))
-    return words.withColumn(into, F.transform(F.get(pieces, F.lit(0)), rank))
+    # Bytes travel as two hexadecimal digits each.
+    w = F.lower(F.hex(F.coalesce(F.col(word), F.lit(b""))))
+    singles = F.regexp_extract_all(w, F.lit(".."), F.lit(0))
+
+    def fold(table: Column) -> Column:
+        pieces = F.transform(F.array(singles), lambda s: F.aggregate(
+            F.slice(s, F.lit(2), F.size(s)), s, lambda p, _: merge(table, p)))
+        return F.transform(F.get(pieces, F.lit(0)), lambda p: rank(table, p))
+
+    # Binding the table to a variable keeps one copy of it in the plan.
+    return words.withColumn(into, F.get(F.transform(F.array(rank_table(ranks)), fold), F.lit(0)))
 
 
 class Pieces:

@@ -86,8 +86,10 @@ def pack(examples: DataFrame, tokens: str = "length", loss_tokens: str | None =
         sequence, offset = pack_group(size, loss, limits)
         return pdf.drop(columns="_group").assign(sequence_id=sequence + (int(key[0]) << 32), offset=offset)
 
+    # A fixed number of partitions, as small rows that take long would else share a task.
+    tasks = min(n_groups, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (examples.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(n_groups)))
-            .groupBy("_group").applyInPandas(fill, schema))
+            .repartition(tasks, "_group").groupBy("_group").applyInPandas(fill, schema))
 
 
 def pack_group(size: np.ndarray, loss: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
