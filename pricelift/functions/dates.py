@@ -14,12 +14,20 @@ _ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 CENTURY_PIVOT = 69
 
 
-def _full_year(y: Column) -> Column:
-    yy = y.cast("int")
-    return F.when(
-        F.length(y) == 2,
-        F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000),
-    ).otherwise(yy)
+def date_stages() -> list:
+    """The one date parser, as steps that evaluate each pattern once.
+
+    A day-first value is rewritten as year-month-day behind a mark, a marked
+    two-digit year gets its century, then only an ISO-shaped result is parsed, so
+    a value such as ``24-1-2`` that matches no format stays unparsed."""
+    return [
+        lambda x: F.regexp_replace(x, _DAY_FIRST, "#$4-$3-$1"),
+        lambda x: F.when(x.rlike(r"^#[0-9]{2}-"),
+                         F.concat(F.when(F.substring(x, 2, 2).cast("int") >= CENTURY_PIVOT,
+                                         F.lit("19")).otherwise(F.lit("20")), F.substring(x, 2, 99)))
+        .when(x.rlike(r"^#[0-9]{4}-"), F.substring(x, 2, 99)).otherwise(x),
+        lambda x: F.when(x.rlike(_ISO), F.try_to_date(x, "y-M-d")),
+    ]
 
 
 def parse_date(c: Column) -> Column:
@@ -28,26 +36,6 @@ def parse_date(c: Column) -> Column:
 
     The text must match the whole pattern: padding or a time part fails.
     """
-    dmy = F.concat_ws(
-        "-",
-        _full_year(F.regexp_extract(c, _DAY_FIRST, 4)).cast("string"),
-        F.regexp_extract(c, _DAY_FIRST, 3),
-        F.regexp_extract(c, _DAY_FIRST, 1),
-    )
-    return (
-        F.when(c.rlike(_DAY_FIRST), F.try_to_date(dmy, "y-M-d"))
-        .when(c.rlike(_ISO), F.try_to_date(c, "y-M-d"))
-    )
-
-
-def date_stages() -> list:
-    """:func:`parse_date` as staged steps that evaluate each pattern once: a
-    day-first value is rewritten as year-month-day, a two-digit year gets its
-    century, then only an ISO-shaped result is parsed."""
-    return [
-        lambda x: F.regexp_replace(x, _DAY_FIRST, "$4-$3-$1"),
-        lambda x: F.when(x.rlike(r"^[0-9]{2}-"),
-                         F.concat(F.when(F.substring(x, 1, 2).cast("int") >= CENTURY_PIVOT,
-                                         F.lit("19")).otherwise(F.lit("20")), x)).otherwise(x),
-        lambda x: F.when(x.rlike(_ISO), F.try_to_date(x, "y-M-d")),
-    ]
+    for stage in date_stages():
+        c = stage(c)
+    return c

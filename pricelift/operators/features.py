@@ -18,6 +18,14 @@ FEATURE_COLUMNS = (
     "order_year", "order_month", "order_dow", "is_delivered", "is_delayed", "is_cancelled",
 )
 
+# The types of a stored feature table, for reading its CSV copy.
+_TYPES = {"order_id": "bigint", "line_no": "int", "quantity": "bigint", "loaded_at": "timestamp"} | dict.fromkeys(
+    ("order_date", "launch_date", "signup_date"), "date") | dict.fromkeys(
+    ("unit_price", "discount_applied", "base_price", "revenue", "price_diff", "discount_pct_vs_base"),
+    "double") | dict.fromkeys(("order_year", "order_month", "order_dow"), "int") | dict.fromkeys(
+    ("discount_flag", "is_delivered", "is_delayed", "is_cancelled"), "boolean")
+FEATURE_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in FEATURE_COLUMNS)
+
 
 def resolve_region(df: DataFrame, prefix: str = "region_") -> DataFrame:
     """Keep one ``region``: the first non-null of region_x / region_y when an

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelift import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
@@ -91,64 +91,80 @@ class Preprocessor:
                 for c in self.categorical for i, lvl in enumerate(self.vocabulary[c])]
 
 
-def learn_fills(train: DataFrame, numeric: tuple[str, ...],
-                categorical: tuple[str, ...]) -> tuple[dict, dict]:
-    """Fill values and vocabularies from one aggregation over training rows.
-
-    Numerics get their exact median (mean of the middle two for an even
-    count); categoricals their most frequent value (ties to the smallest) and
-    their distinct levels in ascending code-point order.  The median and
-    mode keep one count per distinct value, so memory grows with the number
-    of distinct values, not rows.  An all-null training column is an error.
-    Since the mode is itself a training level, the levels seen after filling
-    are exactly the distinct non-null levels."""
-    aggs = [F.median(F.col(n).cast("double")).alias(n) for n in numeric]
-    aggs += [F.mode(F.col(n), True).alias(n) for n in categorical]
-    aggs += [F.array_sort(F.collect_set(n)).alias(f"__levels_{n}") for n in categorical]
-    row = train.agg(*aggs).first()
-    empty = [n for n in (*numeric, *categorical) if row[n] is None]
-    if empty:
+def exact_medians(rows: DataFrame, columns: dict[str, Column], accuracy: int = 10_000) -> dict:
+    """The exact median of each column (mean of the middle two for an even count), None if all null.
+
+    Approximate quantiles bracket each median first; then only the distinct values
+    inside the bracket are counted, so no task holds all values of a column."""
+    names, values = list(columns), [c.cast("double") for c in columns.values()]
+    near = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    found = rows.agg(*[F.struct(F.count(v).alias("n"), F.percentile_approx(v, near, accuracy).alias("q"))
+                       .alias(f"c{i}") for i, v in enumerate(values)]).first()
+    known = {i: (found[i]["n"], *found[i]["q"]) for i in range(len(names)) if found[i]["n"]}
+    if not known:
+        return dict.fromkeys(names)
+    # Values below the bracket become null and are only counted.
+    inside = rows.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.when(values[i] >= lo, values[i]).alias("x"), (values[i] <= hi).alias("use"),
+                 F.lit((n - 1) // 2).cast("long").alias("first"), F.lit(n // 2).cast("long").alias("last"))
+        for i, (n, lo, hi) in known.items()]))).where("use")
+    ends = F.sum("count").over(Window.partitionBy("i").orderBy(F.col("x").asc_nulls_first()))
+    middle = (inside.groupBy("i", "x", "first", "last").count().withColumn("end", ends)
+              .where((F.col("end") > F.col("first")) & (F.col("end") - F.col("count") <= F.col("last"))).collect())
+    out = dict.fromkeys(names)
+    for i in known:
+        own = sorted(r.x for r in middle if r.i == i)
+        out[names[i]] = (own[0] + own[-1]) / 2
+    return out
+
+
+def level_counts(rows: DataFrame, columns: dict[str, Column]) -> dict[str, dict[str, int]]:
+    """How often each non-null level of each column occurs."""
+    long = rows.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), c.alias("level"))
+                                          for n, c in columns.items()]))).where("level IS NOT NULL")
+    out: dict[str, dict[str, int]] = {n: {} for n in columns}
+    for r in long.groupBy("name", "level").agg(F.count("*").alias("n")).collect():
+        out[r.name][r.level] = r.n
+    return out
+
+
+def learn_fills(train: DataFrame, numeric: dict[str, Column],
+                categorical: dict[str, Column]) -> tuple[dict, dict]:
+    """Fill values and vocabularies of named columns.
+
+    Numerics get their exact median; categoricals their most frequent value
+    (ties to the smallest) and their distinct levels in ascending code-point
+    order.  An all-null column is an error.  Since the mode is itself a training
+    level, the levels seen after filling are exactly the distinct non-null levels."""
+    levels = level_counts(train, categorical)
+    fills = exact_medians(train, numeric) | {
+        n: min(seen, key=lambda v: (-seen[v], v), default=None) for n, seen in levels.items()}
+    if empty := [n for n, v in fills.items() if v is None]:
         raise ValueError(f"no training values to learn a fill from in columns {empty}")
-    fills = {n: row[n] for n in (*numeric, *categorical)}
-    vocab = {n: list(row[f"__levels_{n}"]) for n in categorical}
-    return fills, vocab
+    return fills, {n: sorted(seen) for n, seen in levels.items()}
 
 
 def fit_cohort_preprocessors(split_rows: DataFrame, cohorts: tuple[str, ...],
                              numeric: tuple[str, ...] = NUMERIC_PREDICTORS,
                              categorical: tuple[str, ...] = CATEGORICAL_PREDICTORS) -> dict:
-    """Fills and vocabularies of several populations from one pass: each
-    aggregate only sees the training rows of its own population."""
-    aggs = []
-    for c in cohorts:
-        keep = F.coalesce(cohort_condition(c), F.lit(False)) & ~F.col("is_test")
-        aggs += [F.median(F.when(keep, F.col(n).cast("double"))).alias(f"{c}|{n}") for n in numeric]
-        aggs += [F.mode(F.when(keep, F.col(n)), True).alias(f"{c}|{n}") for n in categorical]
-        aggs += [F.array_sort(F.collect_set(F.when(keep, F.col(n)))).alias(f"{c}|levels|{n}")
-                 for n in categorical]
-    row = split_rows.agg(*aggs).first().asDict()
+    """Fills and vocabularies of several populations together: each column only
+    sees the training rows of its own population.  ``split_rows`` are read three times."""
+    def columns(names: tuple[str, ...]) -> dict[str, Column]:
+        keep = {c: F.coalesce(cohort_condition(c), F.lit(False)) & ~F.col("is_test") for c in cohorts}
+        return {f"{c}|{n}": F.when(keep[c], F.col(n)) for c in cohorts for n in names}
+
+    fills, vocabulary = learn_fills(split_rows, columns(numeric), columns(categorical))
     out = {}
     for c in cohorts:
-        pre = Preprocessor(tuple(numeric), tuple(categorical))
-        pre.fills = {n: row[f"{c}|{n}"] for n in (*numeric, *categorical)}
-        empty = [n for n, v in pre.fills.items() if v is None]
-        if empty:
-            raise ValueError(f"no training values to learn a fill from in {c} columns {empty}")
-        pre.vocabulary = {n: list(row[f"{c}|levels|{n}"]) for n in categorical}
-        out[c] = pre
+        out[c] = pre = Preprocessor(tuple(numeric), tuple(categorical))
+        pre.fills = {n: fills[f"{c}|{n}"] for n in (*numeric, *categorical)}
+        pre.vocabulary = {n: vocabulary[f"{c}|{n}"] for n in categorical}
     return out
 
 
 def fit_preprocessor(train: DataFrame, numeric: tuple[str, ...] = NUMERIC_PREDICTORS,
                      categorical: tuple[str, ...] = CATEGORICAL_PREDICTORS) -> Preprocessor:
     pre = Preprocessor(tuple(numeric), tuple(categorical))
-    pre.fills, pre.vocabulary = learn_fills(train, pre.numeric, pre.categorical)
+    pre.fills, pre.vocabulary = learn_fills(
+        train, {n: F.col(n) for n in numeric}, {n: F.col(n) for n in categorical})
     return pre
-
-
-def approx_medians(train: DataFrame, numeric: tuple[str, ...], accuracy: int = 100_000) -> dict:
-    """Approximate medians with bounded memory: each result is a training value
-    whose rank is within N/accuracy of N/2."""
-    row = train.agg(*[F.percentile_approx(F.col(n).cast("double"), 0.5, accuracy).alias(n)
-                      for n in numeric]).first()
-    return {n: row[n] for n in numeric}

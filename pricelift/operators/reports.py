@@ -159,8 +159,8 @@ def discount_response_slope(split_features: DataFrame, by: str = "category",
            + c("test_lines") * c("intercept") * c("intercept")
            + 2 * c("intercept") * c("slope") * c("__sx") + c("slope") * c("slope") * c("__sxx"))
     out = (stats.withColumn("slope", b).withColumn("intercept", a)
-           .withColumn("test_rmse", F.sqrt(safe_div(F.greatest(sse, F.lit(0.0)),
-                                                    c("test_lines").cast("double")))))
+           .withColumn("test_rmse", F.when(c("slope").isNotNull(), F.sqrt(safe_div(
+               F.greatest(sse, F.lit(0.0)), c("test_lines").cast("double"))))))
     return out.select(by, "train_lines", "slope", "intercept", "test_lines", "test_rmse") \
         .orderBy(F.col(by).asc_nulls_last())
 

@@ -47,7 +47,7 @@ def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines that cannot be priced, with the reason; stored as a quarantine
     table next to the feature table and returned from there."""
-    out_dir = out_dir or run_dir(spark, "features")
+    out_dir = out_dir or run_dir(spark, "features", tables_dir)
     rejects = cleaning.sales_rejects(tables.read_raw_sales(spark, tables_dir))
     tables.write_parquet(rejects, f"{out_dir}/sales_rejects")
     return spark.read.parquet(f"{out_dir}/sales_rejects")
@@ -77,9 +77,9 @@ def store_features(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     return stored
 
 
-def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature job into a fresh run folder; returns the stored table."""
-    return store_features(spark, tables_dir, run_dir(spark, "features"))
+def build_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature job; replaces the table it stored before and returns the new one."""
+    return store_features(spark, tables_dir, out_dir or run_dir(spark, "features", tables_dir))
 
 
 def input_column_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ write and the record simply repeats the same replacement on restart.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +56,18 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
     broadcast = (fits_broadcast(products) and fits_broadcast(customers)) or None
     for start in range(0, len(days), days_per_run):
         chunk = days[start:start + days_per_run]
-        batch = sales.where(F.col(LOAD_DAY).isin(*chunk))
+        # The range on loaded_at reaches the scan, which skips other days' row groups.
+        batch = sales.where((F.col("loaded_at") >= F.lit(min(chunk)).cast("timestamp"))
+                            & (F.col("loaded_at") < F.lit(max(chunk) + timedelta(days=1)).cast("timestamp"))
+                            & F.col(LOAD_DAY).isin(*chunk))
         rows = features_from_clean(clean_sales(batch), products, customers,
                                    broadcast=broadcast).withColumn(
             LOAD_DAY, F.to_date("loaded_at"))
+        # A day whose lines can no longer be priced gets one row without an order, which
+        # replaces what was stored for it; :func:`refreshed` leaves such rows out.
+        priced = {r[0] for r in clean_sales(batch).select(F.to_date("loaded_at")).distinct().collect()}
+        if emptied := [(d,) for d in chunk if d not in priced]:
+            rows = rows.unionByName(spark.createDataFrame(emptied, f"{LOAD_DAY} date"), allowMissingColumns=True)
         # Gather each day's rows before the partitioned write, so a day lands in
         # a few files rather than one per task; adaptive execution splits a
         # day too large for one task and packs small days together.
@@ -69,19 +79,25 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
         stamp.write.mode("append").parquet(progress)
     products.unpersist()
     customers.unpersist()
-    return spark.read.parquet(table)
+    return refreshed(spark, out_dir)
+
+
+def refreshed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained feature table without the marks of emptied days."""
+    return spark.read.parquet(f"{out_dir}/features").where("order_id IS NOT NULL")
 
 
-def incremental_feature_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the refresh over every load day into a fresh folder, then rerun the
+def incremental_feature_refresh(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Bring the table up to date with every load day not yet finished, then rerun the
     latest day, as a scheduled job and a repair rerun would."""
-    out = run_dir(spark, "incremental-features")
+    out = out_dir or run_dir(spark, "incremental-features", tables_dir)
     raw = PF.raw_tables(spark, tables_dir)
     refresh_features(spark, *raw, out)
     latest = raw[0].agg(F.max(F.to_date("loaded_at"))).first()[0]
     if latest is not None:
         refresh_features(spark, *raw, out, days=[latest])
-    return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
+    return refreshed(spark, out).select(*FEATURE_COLUMNS)
 
 
 INCREMENTAL_FEATURE_REFRESH_SQL = PF.FEATURES_SQL

@@ -67,8 +67,10 @@ def fit_cohort_preprocessor(frame: DataFrame) -> preprocess.Preprocessor:
 
 
 def _all_preprocessors(spark: SparkSession, tables_dir: str) -> dict:
-    return preprocess.fit_cohort_preprocessors(split_features(spark, tables_dir),
-                                               tuple(preprocess.COHORT_TARGETS))
+    rows = split_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = preprocess.fit_cohort_preprocessors(rows, tuple(preprocess.COHORT_TARGETS))
+    rows.unpersist()
+    return fitted
 
 
 def impute_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,30 +125,33 @@ class CohortModel:
         self.frame.unpersist()
 
 
-def _model_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Fit, report metrics, store the coefficient table as CSV and return it."""
+def _model_job(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Fit, store metrics, coefficients and the ten strongest and weakest drivers as
+    CSV, and return the stored coefficients by descending magnitude."""
     m = CohortModel(spark, tables_dir, name)
-    out = run_dir(spark, f"{name}-model")
+    out = out_dir or run_dir(spark, f"{name}-model", tables_dir)
     metrics = m.metrics().first()
     log.info("%s model holdout: rows=%s rmse=%s r2=%s", name, *metrics)
     coef = m.fit.coefficient_table(spark)
     tables.write_csv(coef, f"{out}/{name}_model_coefficients")
     tables.write_csv(spark.createDataFrame([tuple(metrics)], "test_rows long, rmse double, r2 double"),
                      f"{out}/{name}_model_metrics")
-    head = m.fit.coefficient_rows()[:10]
-    tail = m.fit.coefficient_rows()[-10:]
-    log.info("%s model strongest drivers: %s; weakest: %s", name, head, tail)
+    rows = m.fit.coefficient_rows()
+    ends = [("strongest", *r) for r in rows[:10]] + [("weakest", *r) for r in rows[-10:]]
+    tables.write_csv(spark.createDataFrame([(e, f, float(c)) for e, f, c in ends],
+                                           "drivers string, feature string, coefficient double"),
+                     f"{out}/{name}_model_drivers")
     m.release()
-    return spark.read.option("header", True).schema("feature string, coefficient double").csv(
-        f"{out}/{name}_model_coefficients")
+    stored = tables.read_csv(spark, f"{out}/{name}_model_coefficients", "feature string, coefficient double")
+    return stored.orderBy(F.abs("coefficient").desc(), "feature")
 
 
-def quantity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_job(spark, tables_dir, "quantity")
+def quantity_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _model_job(spark, tables_dir, "quantity", out_dir)
 
 
-def revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_job(spark, tables_dir, "revenue")
+def revenue_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _model_job(spark, tables_dir, "revenue", out_dir)
 
 
 def _metrics(spark, tables_dir, name):

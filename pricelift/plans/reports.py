@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelift.operators.features import FEATURE_SCHEMA
 from pricelift.operators import reports as R
 from pricelift.plans import sql
 from pricelift.plans.features import features, store_features
 from pricelift.session import run_dir
 from pricelift.sources import tables
 
-REPORT_NAMES = ("revenue_by_category", "revenue_by_region", "discount_usage_by_category",
-                "discount_vs_no_discount", "delivery_impact")
+REPORTS = {
+    "kpi_overall": lambda df: R.kpi_overall(df),
+    "revenue_by_category": lambda df: R.revenue_by(df, "category"),
+    "revenue_by_region": lambda df: R.revenue_by(df, "region"),
+    "discount_usage_by_category": lambda df: R.discount_usage(df, "category"),
+    "discount_vs_no_discount": lambda df: R.discount_comparison(df),
+    "delivery_impact": lambda df: R.delivery_impact(df),
+}
 
 
 def descriptive_reports(spark: SparkSession, features_dir: str, out_dir: str) -> DataFrame:
@@ -19,84 +27,77 @@ def descriptive_reports(spark: SparkSession, features_dir: str, out_dir: str) ->
     required columns, re-derive the discount columns, write the KPI table and
     the five grouped reports as headed CSVs, and return the KPI table."""
     df = tables.load_features(spark, f"{features_dir}/features.parquet",
-                              f"{features_dir}/features.csv")
+                              f"{features_dir}/features.csv", FEATURE_SCHEMA)
     tables.require_columns(df, R.REPORT_REQUIRED)
     df = R.recoerce(_numeric(df))
-    kpi = R.kpi_overall(df)
-    tables.write_csv(kpi, f"{out_dir}/kpi_overall")
-    reports = {
-        "revenue_by_category": R.revenue_by(df, "category"),
-        "revenue_by_region": R.revenue_by(df, "region"),
-        "discount_usage_by_category": R.discount_usage(df, "category"),
-        "discount_vs_no_discount": R.discount_comparison(df),
-        "delivery_impact": R.delivery_impact(df),
-    }
-    for name, rep in reports.items():
-        tables.write_csv(rep, f"{out_dir}/{name}")
-    return kpi
+    for name, report in REPORTS.items():
+        tables.write_csv(report(df), f"{out_dir}/{name}")
+    return R.kpi_overall(df)
 
 
 def _numeric(df: DataFrame) -> DataFrame:
-    """Money columns as doubles (a CSV copy reads them as text); junk becomes null."""
-    from pricelift.functions import clean_number
-    from pyspark.sql import functions as F
-    cols = {}
-    for n in ("revenue", "unit_price", "base_price", "discount_applied"):
-        t = dict(df.dtypes)[n]
-        if t != "double":
-            cols[n] = clean_number(F.col(n).cast("string"))
-    return df.withColumns(cols) if cols else df
-
-
-def descriptive_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money columns as doubles; text that is no plain number becomes null."""
+    return df.withColumns({n: F.col(n).try_cast("double") for n in
+                           ("revenue", "unit_price", "base_price", "discount_applied")})
+
+
+def descriptive_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the features, then run the report stage over them."""
-    out = run_dir(spark, "reports")
+    out = out_dir or run_dir(spark, "reports", tables_dir)
     store_features(spark, tables_dir, out)
     return descriptive_reports(spark, out, out)
 
 
-def kpi_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.kpi_overall(features(spark, tables_dir))
+def _saved(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """One report, stored as a headed CSV in one file, which keeps its order, and read back."""
+    rows = REPORTS[name](features(spark, tables_dir))
+    path = f"{out_dir or run_dir(spark, 'reports', tables_dir)}/{name}"
+    tables.write_csv(rows.coalesce(1), path)
+    return tables.read_csv(spark, path, rows.schema)
 
 
-def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.revenue_by(features(spark, tables_dir), "category")
+def kpi_overall(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "kpi_overall")
 
 
-def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.revenue_by(features(spark, tables_dir), "region")
+def revenue_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "revenue_by_category")
 
 
-def discount_usage_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.discount_usage(features(spark, tables_dir), "category")
+def revenue_by_region(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "revenue_by_region")
 
 
-def discount_usage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.discount_usage(features(spark, tables_dir), "region")
+def discount_usage_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "discount_usage_by_category")
 
 
-def discount_usage_by_loyalty_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.discount_usage(features(spark, tables_dir), "loyalty_tier")
+def discount_vs_no_discount(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "discount_vs_no_discount")
 
 
-def discount_vs_no_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.discount_comparison(features(spark, tables_dir))
+def delivery_impact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(spark, tables_dir, out_dir, "delivery_impact")
 
 
-def delivery_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.delivery_impact(features(spark, tables_dir))
+def discount_usage_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.discount_usage(features(spark, tables_dir), "region")
+
+
+def discount_usage_by_loyalty_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.discount_usage(features(spark, tables_dir), "loyalty_tier")
 
 
 def top_categories_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_n(revenue_by_category(spark, tables_dir), 5)
+    return R.top_n(REPORTS["revenue_by_category"](features(spark, tables_dir)), 5)
 
 
 def discount_rate_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_n(discount_usage_by_category(spark, tables_dir), 12, ("category", "discount_rate"))
+    return R.top_n(REPORTS["discount_usage_by_category"](features(spark, tables_dir)), 12, ("category", "discount_rate"))
 
 
 def delivery_revenue_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_n(delivery_impact(spark, tables_dir), 20, ("delivery_status", "total_revenue"))
+    return R.top_n(REPORTS["delivery_impact"](features(spark, tables_dir)), 20, ("delivery_status", "total_revenue"))
 
 
 def revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs over the sales table: each returns the result table as it
-stands once every available line has been processed."""
+stands once every available line has been processed.  A job that runs again over
+the same tables, or with the same ``out_dir``, resumes where it stopped."""
 
 from __future__ import annotations
 
@@ -25,16 +26,16 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return stream, tables.read_raw_products(spark, tables_dir), tables.read_raw_customers(spark, tables_dir)
 
 
-def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream-features")
+def stream_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_dir(spark, "stream-features", tables_dir)
     stream, products, customers = _inputs(spark, tables_dir)
     S.append_features(S.feature_stream(stream, products, customers), f"{out}/features",
                       f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
 
 
-def stream_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream-revenue")
+def stream_revenue_by_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_dir(spark, "stream-revenue", tables_dir)
     stream, products, customers = _inputs(spark, tables_dir)
     S.running_revenue_by(S.feature_stream(stream, products, customers), "category",
                          f"{out}/revenue_by_category", f"{out}/_checkpoint")
@@ -42,24 +43,24 @@ def stream_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("revenue").desc(), F.col("category").asc_nulls_last())
 
 
-def stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream-kpis")
+def stream_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_dir(spark, "stream-kpis", tables_dir)
     stream, products, customers = _inputs(spark, tables_dir)
     S.running_kpis(S.feature_stream(stream, products, customers), f"{out}/kpis",
                    f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/kpis")
 
 
-def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream-daily")
+def stream_daily_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_dir(spark, "stream-daily", tables_dir)
     stream, products, customers = _inputs(spark, tables_dir)
     S.daily_revenue(S.feature_stream(stream, products, customers), f"{out}/daily_revenue",
                     f"{out}/late_lines", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/daily_revenue").orderBy("order_date")
 
 
-def stream_dedup_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream-dedup")
+def stream_dedup_sales_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_dir(spark, "stream-dedup", tables_dir)
     stream, _, _ = _inputs(spark, tables_dir)
     S.deduplicated_lines(clean_sales(stream), f"{out}/sales_lines", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/sales_lines")

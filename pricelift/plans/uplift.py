@@ -22,9 +22,6 @@ UPLIFT_SCHEMA = ("category string, region string, loyalty_tier string, discount_
                  "avg_pred_rev double, avg_base double, uplift_abs double, uplift_pct double, "
                  "n bigint")
 
-_FITTED: dict = {}
-
-
 def uplift_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The uplift population (revenue >= 0 with unit and base price) with its split flag."""
     return cohort_frame(spark, tables_dir, "uplift")
@@ -36,15 +33,12 @@ def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uplift_model(spark: SparkSession, tables_dir: str,
                  params: boosting.BoostingParams = boosting.BoostingParams()) -> boosting.BoostedFit:
-    """The boosted revenue model of the uplift population, fitted once per
-    input folder and parameters within a session."""
-    key = (id(spark), tables_dir, params)
-    if key not in _FITTED:
-        frame = uplift_frame(spark, tables_dir).where(~F.col("is_test"))
-        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        _FITTED[key] = boosting.fit_boosted(frame, "revenue", params)
-        frame.unpersist()
-    return _FITTED[key]
+    """The boosted revenue model of the uplift population, fitted on all its training rows."""
+    frame = uplift_frame(spark, tables_dir).where(~F.col("is_test"))
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    fit = boosting.fit_boosted(frame, "revenue", params)
+    frame.unpersist()
+    return fit
 
 
 def uplift_model_metrics(spark: SparkSession, tables_dir: str,
@@ -74,14 +68,16 @@ def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str,
 
 
 def store_uplift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Report the model's holdout metrics, store the segment-paired uplift
-    table as a headed CSV and return the stored rows."""
+    """Store the model's holdout metrics and the segment-paired uplift table as
+    headed CSVs and return the stored uplift rows."""
     fit = uplift_model(spark, tables_dir)
     # Metrics and scenarios both read the holdout; derive it from the raw
     # tables once for the two passes (recomputed from lineage if lost).
     holdout = holdout_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = linear.regression_metrics(fit.score(holdout), "revenue").first()
     log.info("uplift model holdout: rows=%s rmse=%s r2=%s", *metrics)
+    tables.write_csv(spark.createDataFrame([tuple(metrics)], "test_rows long, rmse double, r2 double"),
+                     f"{out_dir}/uplift_model_metrics")
     tables.write_csv(learned_uplift(spark, tables_dir, "segment", holdout),
                      f"{out_dir}/discount_uplift_by_segment")
     holdout.unpersist()
@@ -89,17 +85,19 @@ def store_uplift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
     return scenarios.order_uplift(stored)
 
 
-def discount_uplift_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_uplift(spark, tables_dir, run_dir(spark, "uplift"))
+def discount_uplift_by_segment(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    return store_uplift(spark, tables_dir, out_dir or run_dir(spark, "uplift", tables_dir))
 
 
 def uplift_by_segment_row_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learned_uplift(spark, tables_dir, "row")
 
 
-def pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pricing_recommendations(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
     """Recommendations from the stored uplift table, stored as a headed CSV."""
-    out = run_dir(spark, "recommendations")
+    out = out_dir or run_dir(spark, "recommendations", tables_dir)
     uplift = store_uplift(spark, tables_dir, out)
     recs = recommend.recommend(uplift)
     tables.write_csv(recs, f"{out}/pricing_recommendations")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -53,12 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty output folder for one run of a job, under the shared folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/pricelift-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+def run_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The lasting output folder of a job over one folder of tables, under the shared folder.
+
+    A job that runs again finds what it stored before, so it can replace or resume it."""
+    return f"{checkpoint_dir(spark)}/pricelift/{name}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"

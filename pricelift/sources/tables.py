@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pricelift.functions.text import null_missing
@@ -21,21 +22,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+SPREAD_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores
+    """Spread a small scan that yields fewer partitions than the session has cores
     round-robin over all of them.
 
     A small file written as a single row group is read by one task however it
     is split, so every narrow step after it (cleaning, broadcast joins, model
-    input) would run on one core.  A large input already has a partition per
-    file block and is returned unchanged, with no shuffle.
+    input) would run on one core.  An input of more than ``SPREAD_BYTES`` is
+    returned unchanged: it has enough file blocks, and is never shuffled whole.
 
     The spread rows are counted as an observed metric, which also keeps the
     optimizer from moving later filters (the cleaning rules) below the
     exchange and back onto the single scan task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > SPREAD_BYTES or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores).observe(f"spread_rows_{uuid.uuid4().hex[:12]}",
                                          F.count(F.lit(1)).alias("rows"))
@@ -74,16 +79,22 @@ def column_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, "table_name string, position int, column_name string")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A headed CSV as text, with doubled quotes escaped; missing tokens become null."""
-    reader = spark.read.option("header", True).option("escape", '"')
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A headed CSV with doubled quotes escaped; quoted values may span lines.
+
+    Without a ``schema`` every column is text and missing tokens become null; with
+    one, the file holds results of this library and only an absent value is null."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    if schema:
+        reader = reader.option("nullValue", "\0")  # an unquoted nothing is null, "" is empty text
     df = reader.schema(schema).csv(path) if schema else reader.csv(path)
     return read_raw(df) if schema is None else df
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV folder."""
+    """Overwrite a headed CSV folder; padding, quotes and line breaks in values are kept."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

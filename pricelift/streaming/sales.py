@@ -24,10 +24,11 @@ from pricelift.sources import tables
 GRACE_DAYS = 30
 
 
-def sales_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1,
+def sales_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
                  spread_to: int | None = None) -> DataFrame:
     """Raw sales lines as a stream, missing-value tokens as nulls.  ``path`` is
     a folder that receives Parquet files, or a single file (then read as one batch).
+    A backlog is one batch unless ``files_per_batch`` limits it.
 
     ``spread_to`` round-robins every micro-batch over that many partitions,
     for feeds whose files are single blocks (one task per file otherwise);
