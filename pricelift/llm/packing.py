@@ -17,15 +17,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricelift.llm.common import free_name, store
-from pricelift.llm.word_tokens import WordCache, bare_words, tokenizer
+from pricelift.llm.word_tokens import WordIds
 
-_CACHES: dict[int, WordCache] = {}
+#: Texts of about so many characters are looked up together.
+TOGETHER = 2_000_000
+
+_CACHES: dict[int, WordIds] = {}
 
 
 def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, text: str = "text",
                  full: int = 2048, part: int = 1024) -> DataFrame:
     """The token ids of each text, followed by ``end_id``, cut into pieces.
 
+    ``definition`` is the JSON text of a lower-casing tokenizer with word ends, see ``WordIds``.
     Returns ``docs`` without ``text`` and with ``start``, ``length``, ``ids_crc32``
     (of the ids as little-endian 32-bit numbers) and ``doc_tokens``; columns with
     these names are replaced. A document gives pieces of ``full`` ids and a rest,
@@ -41,21 +45,21 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, text: str =
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rules = shared.value
         if (key := hash(rules)) not in _CACHES:
-            encode = tokenizer(rules).encode_batch
-            _CACHES[key] = WordCache(lambda new: [np.array(e.ids, "<u4").tobytes() for e in
-                                                  encode(new, add_special_tokens=False)])
-        ids_of = _CACHES[key]
+            _CACHES[key] = WordIds(rules)
         for pdf in batches:
             rows, pieces = [], []
-            for at, x in enumerate(pdf[body]):
-                ids = b"".join(ids_of(bare_words(x))) + end if x else end
-                n = len(ids) // 4
-                cuts = [*range(0, n, full), n]
-                if n - cuts[-2] > part and n - cuts[-2] < full:
-                    cuts.insert(-1, cuts[-2] + part)
-                for a, b in zip(cuts, cuts[1:], strict=False):
-                    rows.append(at)
-                    pieces.append((a, b - a, zlib.crc32(ids[4 * a:4 * b]), n))
+            texts = pdf[body].fillna("").tolist()
+            group = np.cumsum([len(x) for x in texts], dtype="int64") // TOGETHER
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+                for at, ids in zip(some.tolist(), _CACHES[key]([texts[i] for i in some]), strict=True):
+                    ids += end
+                    n = len(ids) // 4
+                    cuts = [*range(0, n, full), n]
+                    if n - cuts[-2] > part and n - cuts[-2] < full:
+                        cuts.insert(-1, cuts[-2] + part)
+                    for a, b in zip(cuts, cuts[1:], strict=False):
+                        rows.append(at)
+                        pieces.append((a, b - a, zlib.crc32(ids[4 * a:4 * b]), n))
             out = pdf.drop(columns=body).iloc[rows].reset_index(drop=True)
             yield out.assign(**dict(zip(added, np.array(pieces, "int64").reshape(-1, 4).T, strict=True)))
 

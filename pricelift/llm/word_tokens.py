@@ -11,6 +11,8 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 # White space as Unicode defines it; Python's own \s also holds U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_LED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -68,3 +70,52 @@ class WordCache:
             found = [fresh[w] if x is None and w in fresh else self.seen[w] if x is None else x
                      for x, w in zip(found, words, strict=True)]
         return found
+
+
+class WordIds:
+    """Token ids of whole texts, as little-endian 32-bit numbers, for a tokenizer with word ends.
+
+    Such a tokenizer ignores white space and case, takes letters, single digits and other
+    characters apart, and closes each part with a token that ends in ``</w>``. Many texts
+    share words, and words share parts: new parts are encoded together, in one line that
+    is cut after every closing token. Words beyond Latin-1 and those that may hold a
+    special string are encoded whole. A full cache starts afresh.
+    """
+
+    PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+
+    def __init__(self, definition: str, capacity: int = 400_000):
+        self.library, self.capacity = tokenizer(definition), capacity
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Pass many texts at a time, as far as memory allows."""
+        words = [bare_words(x) for x in texts]
+        needed = set().union(*words)
+        if len(self.words) > self.capacity:
+            self.words, self.parts = {}, {}
+        self._learn([w for w in needed if w not in self.words])
+        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = {w: self.PARTS.findall(w.lower()) for w in words if max(w) <= "ÿ" and "<|" not in w}
+        self._learn_parts([p for p in set().union(*plain.values()) if p not in self.parts])
+        self.words.update((w, b"".join(map(self.parts.__getitem__, ps))) for w, ps in plain.items())
+        whole = [w for w in words if w not in plain]
+        self.words.update(zip(whole, self._encode(whole), strict=True))
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), 2000):
+            some = parts[at:at + 2000]
+            line = self._encode([" ".join(some)])[0]
+            ends = 4 * (np.flatnonzero(self.closing[np.frombuffer(line, "<u4")]) + 1)
+            ids = [line[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            self.parts.update(zip(some, ids, strict=True))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes()
+                for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]

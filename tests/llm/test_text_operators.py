@@ -1,6 +1,7 @@
 """Operators on texts, against plain Python over small odd rows."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 import xxhash
 
 from pricelift.llm import byte_bpe, packing, pii, quality, sharding, simhash, suffixes, token_counts, toxicity
+from pricelift.llm.word_tokens import WordIds
 from tests.llm.rows import SCHEMA, odd_documents, sentence, tokenizer_path
 
 
@@ -86,6 +88,20 @@ def test_pieces_hold_every_token_once_and_sequences_keep_their_limits(docs, empt
     assert packing.pack(packing.token_pieces(empty, rules)).count() == 0
 
 
+def test_word_part_ids_equal_the_library_on_odd_texts():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        ids = WordIds(f.read(), capacity=500)
+    rng = random.Random(1)
+    signs = "abSTdM'’ \n\t\x0b\x1c\x85\xa0.,!19²½ªµºß×÷éÀÿŸñ\u0301ΣσſİK中文🙂\xad\x00\x7f-_"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(5000)]  # random signs made for the test
+    texts += ["", "a<|endoftext|>b", "<|ENDOFTEXT|>", "I'LL don'T ''s 's' x's"]
+    texts += [f"x{chr(i)}y {chr(i)}z a{chr(i)}" for i in range(256)]
+    expected = [b"".join(i.to_bytes(4, "little") for i in e.ids)
+                for e in ids.library.encode_batch(texts, add_special_tokens=False)]
+    found = [x for at in range(0, len(texts), 500) for x in ids(texts[at:at + 500])]
+    assert found == expected
+
+
 def test_loss_tokens_limit_a_sequence(spark):
     rows = spark.createDataFrame([(i, 10, 8) for i in range(40)], "id long, length long, loss long")
     packed = packing.pack(rows, loss_tokens="loss", max_tokens=100, max_loss_tokens=20).groupBy("sequence_id").count()
