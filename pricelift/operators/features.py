@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelift.functions import safe_div
 from pricelift.operators.cleaning import clean_customers, clean_products, clean_sales
-from pricelift.operators.joins import DEFAULT_POLICY, JoinPolicy, with_customers, with_products
+from pricelift.operators.joins import DEFAULT_POLICY, JoinPolicy, with_dimensions
 
 FEATURE_COLUMNS = (
     "order_id", "line_no", "customer_id", "product_id", "order_date", "quantity", "unit_price",
@@ -62,8 +62,7 @@ def features_from_clean(sales: DataFrame, products: DataFrame, customers: DataFr
                         policy: JoinPolicy = DEFAULT_POLICY,
                         broadcast: bool | None = None) -> DataFrame:
     """Join cleaned, priceable sales lines to cleaned dimensions and derive features."""
-    joined = with_customers(with_products(sales, products, policy, broadcast),
-                            customers, policy, broadcast)
+    joined = with_dimensions(sales, products, customers, policy, broadcast)
     return derive_features(resolve_region(joined)).select(*FEATURE_COLUMNS)
 
 
