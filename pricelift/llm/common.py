@@ -32,3 +32,13 @@ def free_name(df: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
+
+
+def hash_share(column: str, rows: int, df: DataFrame) -> F.Column:
+    """True for all values of ``column``, or for so many by hash that about ``rows`` rows of ``df`` pass.
+
+    Filter by it before taking the first rows in hash order: otherwise every task
+    sends as many rows to the driver as are wanted in all.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return F.pmod(F.xxhash64(column), F.lit(1 << 62)) < F.lit(int(share * (1 << 62)))

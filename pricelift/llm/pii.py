@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from pricelift.llm.common import free_name
+from pricelift.llm.common import free_name, hash_share
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
@@ -190,10 +190,14 @@ def fit_field(texts: list[str], steps: int = 60, rate: float = 0.3, ridge: float
 
 
 def sample_texts(docs: DataFrame, text: str = "text", rows: int = 2000, max_bytes: int = 20_000) -> list[str]:
-    """At most ``rows`` texts with a digit or ``@``, of up to ``max_bytes`` bytes, in hash order."""
-    body = docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= max_bytes)
-    return [r.text for r in body.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
-            .orderBy("h").limit(rows).collect()]
+    """At most ``rows`` different texts with a digit or ``@``, of up to ``max_bytes`` bytes, in hash order.
+
+    In large tables they are looked for among about four times as many documents.
+    """
+    body = docs.select(F.col(text).alias("text"))
+    chosen = (body.where(hash_share("text", 4 * rows, docs)).where(F.octet_length("text") <= max_bytes)
+              .where(F.col("text").rlike("[0-9@]")).distinct())
+    return [r.text for r in chosen.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
 
 
 def all_spans(text: str, model: SpanField) -> tuple[list[Span], list[Span]]:
