@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from pricelift.llm.common import store
+from pricelift.llm.common import hash_share, store
 from pricelift.llm.components import connected_components
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def refine(graph: DataFrame, nodes: DataFrame, kind: str, k: int, floor: float)
 
 def audit(nodes: DataFrame, kind: str, threshold: float, queries: int) -> DataFrame:
     """All links of at most ``queries`` vectors, chosen by hash, by comparing them with every vector."""
-    chosen = nodes.orderBy(F.xxhash64("node")).limit(queries).select("node", "v").toPandas()
+    chosen = (nodes.where(hash_share("node", 4 * queries, nodes)).orderBy(F.xxhash64("node")).limit(queries)
+              .select("node", "v").toPandas())
     shared = nodes.sparkSession.sparkContext.broadcast((chosen["node"].to_numpy(), unit(chosen["v"], kind)))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
