@@ -1,8 +1,8 @@
 """Incremental maintenance of the feature table, one load day at a time.
 
 Sales lines are batched by the calendar day of ``loaded_at``.  Each run
-processes the load days not yet recorded as finished (or the days asked
-for), writes them into a Parquet table partitioned by load day with dynamic
+processes the load days not yet recorded as finished, those whose lines have
+changed since (or the days asked for), writes them into a Parquet table partitioned by load day with dynamic
 partition overwrite, so a rerun replaces that day's rows instead of adding
 to them, and only then records the days as finished.  A stop between the
 write and the record simply repeats the same replacement on restart.
@@ -27,11 +27,17 @@ from pricelift.sources import tables
 LOAD_DAY = "load_day"
 
 
-def _finished_days(spark: SparkSession, progress: str) -> set:
+STAMP = f"{LOAD_DAY} date, n_lines long, latest timestamp"
+
+
+def _finished_days(spark: SparkSession, progress: str) -> dict:
+    """Each finished day's line count and latest load time, as they were when it was last processed."""
     try:
-        return {r[0] for r in spark.read.parquet(progress).select(LOAD_DAY).distinct().collect()}
+        stamps = spark.read.schema(f"{STAMP}, finished_at timestamp").parquet(progress)
     except AnalysisException:
-        return set()
+        return {}
+    last = stamps.groupBy(LOAD_DAY).agg(F.max_by(F.struct("n_lines", "latest"), "finished_at"))
+    return {day: tuple(seen) for day, seen in last.collect()}
 
 
 def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: DataFrame,
@@ -41,14 +47,18 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
 
     ``days=None`` processes every load day not yet finished, oldest first, in
     runs of at most ``days_per_run`` days; an explicit list reprocesses those
-    days whether finished or not.  The list of load days is one small
-    aggregate (one row per day)."""
+    days whether finished or not.  A finished day counts as open again once its
+    number of lines or its latest load time has changed, so lines that arrive
+    after a run are not missed.  The list of load days is one small aggregate
+    (one row per day)."""
     table, progress = f"{out_dir}/features", f"{out_dir}/_finished_days"
     sales = raw_sales.withColumn(LOAD_DAY, F.to_date("loaded_at"))
+    # Taken before any line is processed: what arrives meanwhile reopens its day.
+    present = {day: (n, latest) for day, n, latest in sales.groupBy(LOAD_DAY).agg(
+        F.count("*"), F.max("loaded_at").cast("timestamp")).collect()}
     if days is None:
-        present = [r[0] for r in sales.select(LOAD_DAY).distinct().collect()]
         done = _finished_days(spark, progress)
-        days = sorted(d for d in present if d not in done)
+        days = sorted(d for d, seen in present.items() if done.get(d) != seen)
     # The dimensions are cleaned and size-checked once for all runs; when both
     # fit the broadcast policy no run measures them again.
     products = clean_products(raw_products).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,7 +84,7 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
         rows = rows.hint("rebalance", LOAD_DAY)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_DAY).parquet(table))
-        stamp = spark.createDataFrame([(d,) for d in chunk], f"{LOAD_DAY} date") \
+        stamp = spark.createDataFrame([(d, *present.get(d, (0, None))) for d in chunk], STAMP) \
             .withColumn("finished_at", F.current_timestamp())
         stamp.write.mode("append").parquet(progress)
     products.unpersist()
@@ -89,7 +99,7 @@ def refreshed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
-    """Bring the table up to date with every load day not yet finished, then rerun the
+    """Bring the table up to date with every load day not yet finished or changed since, then rerun the
     latest day, as a scheduled job and a repair rerun would."""
     out = out_dir or run_dir(spark, "incremental-features", tables_dir)
     raw = PF.raw_tables(spark, tables_dir)

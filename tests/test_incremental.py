@@ -20,3 +20,18 @@ def test_rerun_replaces_and_restart_resumes(spark, tmp_path):
     got = spark.read.parquet(f"{out}/features").drop("load_day")
     want = build_features(sales, products, customers)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lines_that_arrive_after_a_run_are_added(spark, tmp_path):
+    from pricelift.sources import read_raw
+
+    _, products, customers = raw_frames(spark)
+    rows = [r[:-1] + (dt.datetime(2025, 7, 14 + (r[0] % 2), 8 + i % 12),) for i, r in enumerate(SALES)]
+    noon = [r for r in rows if r[-1].hour < 12]
+    next_day = [r[:-1] + (dt.datetime(2025, 7, 16, 8),) for r in SALES[:3]]
+    out = str(tmp_path / "inc")
+    for state in (noon, rows + next_day):
+        sales = read_raw(spark.createDataFrame(state, SALES_SCHEMA))
+        got = refresh_features(spark, sales, products, customers, out).drop("load_day")
+        want = build_features(sales, products, customers)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
