@@ -3,13 +3,15 @@
 The neighbour graph starts from sliding windows over several random-projection
 orders. Each round then compares every vector's neighbours with one another. Lists
 that are full of neighbours above the threshold are enlarged. Edges at or above the
-threshold are kept; a set of query vectors, compared with all vectors, audits how
+threshold are kept. Vectors whose lists are full are then searched again among other
+components only, until no link joins two components. A set of query vectors, compared with all vectors, audits how
 many links the components cover, and more projections follow while some are missing.
 Links are finally counted exactly inside each component, block by block.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator
 
@@ -33,12 +35,14 @@ def unit(vectors: pd.Series, kind: str) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
-def best_pairs(nodes: np.ndarray, sims: np.ndarray, k: int, floor: float) -> pd.DataFrame:
-    """Each row's ``k`` most similar others, if at least ``floor``."""
-    np.fill_diagonal(sims, -2)
+def best_pairs(part: pd.DataFrame, kind: str, k: int, floor: float) -> pd.DataFrame:
+    """Each row's ``k`` most similar rows of other components, if at least ``floor``."""
+    nodes, component = part["node"].to_numpy(), part["component"].to_numpy()
     k = min(k, len(nodes) - 1)
     if k < 1:
         return pd.DataFrame({"a": [], "b": [], "sim": []}).astype({"a": "int64", "b": "int64"})
+    sims = (m := unit(part["v"], kind)) @ m.T
+    sims[component[:, None] == component] = -2
     near = np.argpartition(-sims, k - 1, axis=1)[:, :k]
     rows = np.repeat(np.arange(len(nodes)), k)
     s = sims[rows, near.ravel()]
@@ -60,14 +64,15 @@ def seed_graph(nodes: DataFrame, kind: str, dim: int, bits: int, tables: range,
         for pdf in batches:
             held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
             while len(held) >= WINDOW:
-                yield best_pairs(held["node"].to_numpy()[:WINDOW], (m := unit(held["v"][:WINDOW], kind)) @ m.T, k, floor)
+                yield best_pairs(held[:WINDOW], kind, k, floor)
                 held = held.iloc[WINDOW // 2:].reset_index(drop=True)
         if held is not None and len(held) > 1:
-            yield best_pairs(held["node"].to_numpy(), (m := unit(held["v"], kind)) @ m.T, k, floor)
+            yield best_pairs(held, kind, k, floor)
 
-    spread = nodes.select("node", "v").mapInPandas(project, "node long, v binary, t int, code long, p double")
+    spread = nodes.select("node", "component", "v").mapInPandas(
+        project, "node long, component long, v binary, t int, code long, p double")
     return (spread.repartitionByRange("t", "code", "p").sortWithinPartitions("t", "code", "p")
-            .select("node", "v").mapInPandas(compare, EDGE))
+            .select("node", "component", "v").mapInPandas(compare, EDGE))
 
 
 def trim(edges: DataFrame, k: int, enlarged: int, threshold: float) -> DataFrame:
@@ -81,10 +86,41 @@ def trim(edges: DataFrame, k: int, enlarged: int, threshold: float) -> DataFrame
 def refine(graph: DataFrame, nodes: DataFrame, kind: str, k: int, floor: float) -> DataFrame:
     """Neighbours of neighbours: all neighbours of a node are compared with one another."""
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        return best_pairs(pdf["node"].to_numpy(), (m := unit(pdf["v"], kind)) @ m.T, k, floor)
+        return best_pairs(pdf, kind, k, floor)
 
     members = graph.select(F.col("a").alias("hub"), F.col("b").alias("node"))
-    return (members.join(nodes.select("node", "v"), "node").groupBy("hub").applyInPandas(local, EDGE))
+    return (members.join(nodes.select("node", "component", "v"), "node").groupBy("hub").applyInPandas(local, EDGE))
+
+
+def code_bits(rows: int) -> int:
+    """Bits of a projection code that leave about 64 rows to a code."""
+    return max(1, int(np.log2(max(rows, 2) / 64)))
+
+
+def bridges(graph: DataFrame, groups: DataFrame, nodes: DataFrame, kind: str, dim: int, tables: range, k: int,
+            threshold: float, rounds: int) -> DataFrame | None:
+    """Links between components that full neighbour lists had no room for, or None.
+
+    A link is lost only if both ends have ``k`` links or more, so just these vectors are
+    searched again, each for its nearest ones in other components, however far away
+    the search starts.
+    """
+    links = graph.where(F.col("sim") >= threshold)
+    full = links.groupBy("a").count().where(F.col("count") >= k).select(F.col("a").alias("node"))
+    crowded = store(nodes.select("node", "v").join(full, "node").join(groups, "node"), "crowded-vectors")
+    size, components = crowded.agg(F.count("*"), F.count_distinct("component")).first()
+    if components < 2:
+        return None
+    across = store(trim(seed_graph(crowded, kind, dim, code_bits(size), tables, k, -1), k, k, threshold), "across")
+    near = None
+    for _ in range(rounds):
+        before, near = near, across.agg(F.coalesce(F.sum(F.col("sim") + 1), F.lit(0.0))).first()[0]
+        if before is not None and near <= before * 1.001:
+            break
+        wider = refine(links.union(across), crowded, kind, k, -1)
+        across = store(trim(across.union(wider), k, k, threshold), "across")
+    found = across.where(F.col("sim") >= threshold)
+    return None if found.isEmpty() else found
 
 
 def audit(nodes: DataFrame, kind: str, threshold: float, queries: int) -> DataFrame:
@@ -159,8 +195,9 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                  .mapInPandas(packed, T.StructType([T.StructField("key", vectors.schema[key].dataType),
                                                     T.StructField("v", T.BinaryType())])), "vectors")
     nodes = store(rows.where("v is not null").groupBy("v").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-                  .withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
-    bits, floor = max(1, int(np.log2(max(nodes.count(), 2) / 64))) if dim else 1, threshold - 0.2
+                  .withColumn("node", F.monotonically_increasing_id()).withColumn("component", F.col("node")),
+                  "vector-nodes")
+    bits, floor, searches = code_bits(nodes.count()), threshold - 0.2, itertools.count(1 << 20, tables)
 
     truth = store(audit(nodes, kind, threshold, queries), "vector-audit") if dim else None
     graph, groups = None, None
@@ -177,19 +214,24 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
             known = found[0]
             wider = refine(graph, nodes, kind, 2 * k, floor)
             graph = store(trim(graph.union(wider), k, k << min(step + 2, 3), threshold), "neighbours")
-        links = graph.where(F.col("sim") >= threshold).select("a", "b").union(truth.select("a", "b"))
-        apart = connected_components(graph.where(F.col("sim") >= threshold).select("a", "b"))
+        links = graph.where(F.col("sim") >= threshold).select("a", "b")
+        apart = connected_components(links)
+        while (more := bridges(graph, apart, nodes, kind, dim, range(at := next(searches), at + tables), k,
+                               threshold, rounds)) is not None:
+            links = links.union(more.select("a", "b"))
+            apart = connected_components(links)
         ends = (truth.join(apart.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                 .join(apart.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left"))
         total, covered = ends.agg(F.count("*"), F.count_if(F.col("ca") == F.col("cb"))).first()
         log.info("audit: %s of %s links covered", covered, total)
-        groups = apart if covered == total else connected_components(links)
+        groups = apart if covered == total else connected_components(links.union(truth.select("a", "b")))
         if covered >= recall * total:
             break
     if groups is None:
         named = nodes.select("v", F.lit(0).alias("others"), "first").limit(0)
     else:
         groups = store(groups, "vector-groups")
+        nodes = nodes.drop("component")
         firsts = (groups.join(nodes, "node").groupBy("component").agg(F.min("first").alias("least")))
         named = (nodes.join(groups.join(firsts, "component"), "node", "left")
                  .join(count_links(nodes, groups, kind, threshold), "node", "left")

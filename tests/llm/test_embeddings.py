@@ -30,6 +30,20 @@ def test_links_and_groups_equal_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k for k, _ in odd)
 
 
+def test_tight_groups_that_are_linked_become_one(spark):
+    rng = np.random.default_rng(1)
+    x, y = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    centres = [x, 0.93 * x + math.sqrt(1 - 0.93 ** 2) * y]
+    m = np.concatenate([c + 0.015 * rng.standard_normal((100, 32)) for c in centres] + [rng.standard_normal((2000, 32))])
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    links = m @ m.T >= 0.9
+    np.fill_diagonal(links, False)
+    assert links[:100, 100:200].any() and not links[:200, 200:].any()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embeddings.near_duplicate_vectors(rows, queries=1).collect()}
+    assert all(found[i].component_id == 0 and found[i].n_links == links[i].sum() for i in range(200))
+
+
 def test_empty_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicate_vectors(empty).count() == 0
