@@ -1,7 +1,9 @@
 """Near-duplicate vectors by NN-descent.
 
-The neighbour graph starts from sliding windows over several random-projection
-orders. Each round then compares every vector's neighbours with one another. Lists
+The neighbour graph starts from sliding windows over random-projection orders. Made-up
+vectors, each just similar enough to a real one, take part in them: orders are added
+until these are found, so pairs without other near vectors are found at every table
+size, however rare they are. Each round then compares every vector's neighbours with one another. Lists
 that are full of neighbours above the threshold are enlarged. Edges at or above the
 threshold are kept. Vectors whose lists are full are then searched again among other
 components only, until no link joins two components. A set of query vectors, compared with all vectors, audits how
@@ -26,6 +28,7 @@ log = logging.getLogger(__name__)
 
 WINDOW = 256
 BLOCK = 1024
+PROBES = 4000
 EDGE = "a long, b long, sim double"
 
 
@@ -37,12 +40,13 @@ def unit(vectors: pd.Series, kind: str) -> np.ndarray:
 
 def best_pairs(part: pd.DataFrame, kind: str, k: int, floor: float) -> pd.DataFrame:
     """Each row's ``k`` most similar rows of other components, if at least ``floor``."""
-    nodes, component = part["node"].to_numpy(), part["component"].to_numpy()
+    nodes, component = part["node"].to_numpy(), part["component"].to_numpy()  # probes have negative numbers
     k = min(k, len(nodes) - 1)
     if k < 1:
         return pd.DataFrame({"a": [], "b": [], "sim": []}).astype({"a": "int64", "b": "int64"})
     sims = (m := unit(part["v"], kind)) @ m.T
     sims[component[:, None] == component] = -2
+    sims[:, nodes < 0] = -2
     near = np.argpartition(-sims, k - 1, axis=1)[:, :k]
     rows = np.repeat(np.arange(len(nodes)), k)
     s = sims[rows, near.ravel()]
@@ -92,6 +96,24 @@ def refine(graph: DataFrame, nodes: DataFrame, kind: str, k: int, floor: float)
     return (members.join(nodes.select("node", "component", "v"), "node").groupBy("hub").applyInPandas(local, EDGE))
 
 
+def probes(nodes: DataFrame, kind: str, threshold: float, count: int) -> DataFrame:
+    """Made-up vectors that each have a real one at the threshold, under negative node numbers.
+
+    They show how many of the hardest links the projection orders find, also where a
+    table has too few links of its own to tell.
+    """
+    chosen = (nodes.where(hash_share("node", 2 * count, nodes)).orderBy(F.xxhash64("node")).limit(count)
+              .select("v").toPandas())
+    x = unit(chosen["v"], kind)
+    y = np.roll(x, 1, axis=0)  # towards another real vector, so probes lie where the data do
+    aside = y - (x * y).sum(axis=1, keepdims=True) * x
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    ok, near = length[:, 0] > 1e-6, min(threshold + 1e-6, 1.0)
+    made = near * x[ok] + np.sqrt(1 - near ** 2) * aside[ok] / length[ok]
+    rows = [(-i, bytearray(v.astype(kind).tobytes()), -i) for i, v in enumerate(made, 1)]
+    return store(nodes.sparkSession.createDataFrame(rows, "node long, v binary, component long"), "vector-probes")
+
+
 def code_bits(rows: int) -> int:
     """Bits of a projection code that leave about 64 rows to a code."""
     return max(1, int(np.log2(max(rows, 2) / 64)))
@@ -200,10 +222,18 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     bits, floor, searches = code_bits(nodes.count()), threshold - 0.2, itertools.count(1 << 20, tables)
 
     truth = store(audit(nodes, kind, threshold, queries), "vector-audit") if dim else None
-    graph, groups = None, None
-    for attempt in range(4 if dim else 0):
-        more = seed_graph(nodes, kind, dim, bits, range(tables * attempt, tables * (attempt + 1)), k, floor)
+    graph, groups, hit = None, None, set()
+    if dim:
+        tests = probes(nodes, kind, threshold, PROBES)
+        seeded, wanted = nodes.select(*tests.columns).union(tests), recall * tests.count()
+    for start in itertools.count(0, tables) if dim else ():
+        more = store(seed_graph(seeded, kind, dim, bits, range(start, start + tables), k, floor), "seeds")
+        hit |= {r.a for r in more.where((F.col("a") < 0) & (F.col("sim") >= threshold)).select("a").distinct().collect()}
+        more = more.where("a >= 0")
         graph = store(trim(more if graph is None else graph.union(more), k, 2 * k, threshold), "neighbours")
+        log.info("%s projection orders find %s probes, %s wanted", start + tables, len(hit), wanted)
+        if len(hit) < wanted:
+            continue
         known = -1
         for step in range(rounds):
             # Enlarged lists always find more, so only nodes with room in their list say whether to go on.
@@ -220,11 +250,12 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                                threshold, rounds)) is not None:
             links = links.union(more.select("a", "b"))
             apart = connected_components(links)
-        ends = (truth.join(apart.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
+        # Links within rounding of the threshold may be none in another comparison.
+        ends = (truth.where(F.col("sim") >= threshold + 1e-9).join(apart.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                 .join(apart.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left"))
         total, covered = ends.agg(F.count("*"), F.count_if(F.col("ca") == F.col("cb"))).first()
         log.info("audit: %s of %s links covered", covered, total)
-        groups = apart if covered == total else connected_components(links.union(truth.select("a", "b")))
+        groups = apart if truth.isEmpty() else connected_components(links.union(truth.select("a", "b")))
         if covered >= recall * total:
             break
     if groups is None:

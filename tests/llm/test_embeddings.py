@@ -44,6 +44,18 @@ def test_tight_groups_that_are_linked_become_one(spark):
     assert all(found[i].component_id == 0 and found[i].n_links == links[i].sum() for i in range(200))
 
 
+def test_lone_pairs_are_found_however_few_orders_a_step_adds(spark):
+    rng = np.random.default_rng(2)
+    m = rng.standard_normal((6000, 64))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    aside = m[300:600] - (m[:300] * m[300:600]).sum(axis=1, keepdims=True) * m[:300]
+    m[300:600] = 0.91 * m[:300] + math.sqrt(1 - 0.91 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embeddings.near_duplicate_vectors(rows, tables=4, queries=1).collect()}
+    assert sum(found[i + 300].component_id == i for i in range(300)) >= 299
+    assert all(found[i].n_links == 0 for i in range(600, 6000))
+
+
 def test_empty_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicate_vectors(empty).count() == 0
