@@ -94,10 +94,14 @@ def span_features(span: str, words: int) -> tuple[str, ...]:
             f"dial={8 <= len(d) <= 15 and bool(re.fullmatch('[+]?[0-9 ().-]+', span))}/{span[0] == '+'}/{words > 1}")
 
 
+def spans_to(text: str, run: list[tuple[int, int]], j: int) -> dict[tuple[int, int], tuple[str, ...]]:
+    """The features of every span of at most ``MAX_WORDS`` words that ends before word ``j`` of a run."""
+    return {(i, j): span_features(text[run[i][0]:run[j - 1][1]], j - i) for i in range(max(0, j - MAX_WORDS), j)}
+
+
 def lattice(text: str, run: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[str, ...]]:
     """The features of every span of at most ``MAX_WORDS`` words of a run."""
-    return {(i, j): span_features(text[run[i][0]:run[j - 1][1]], j - i)
-            for j in range(1, len(run) + 1) for i in range(max(0, j - MAX_WORDS), j)}
+    return {at: fs for j in range(1, len(run) + 1) for at, fs in spans_to(text, run, j).items()}
 
 
 @dataclass
@@ -114,19 +118,17 @@ class SpanField:
         """The best segmentation of every run; its entities by position."""
         out = []
         for run in regions(text):
-            for at in range(0, len(run), 400):  # long tables of numbers are cut between words
-                part = run[at:at + 400]
-                best: list[tuple[float, int, str]] = [(0.0, 0, OTHER)]
-                scores = self.potentials(lattice(text, part))
-                for j in range(1, len(part) + 1):
-                    best.append(max((best[i][0] + s, i, k) for i in range(max(0, j - MAX_WORDS), j)
-                                    for k, s in scores[i, j].items()))
-                j = len(part)
-                while j:
-                    _, i, kind = best[j]
-                    if kind != OTHER:
-                        out.append((kind, part[i][0], part[j - 1][1]))
-                    j = i
+            best: list[tuple[float, int, str]] = [(0.0, 0, OTHER)]
+            for j in range(1, len(run) + 1):  # only the spans to j are held, so long tables of numbers fit
+                best.append(max((best[i][0] + s, i, k)
+                                for (i, _), by_kind in self.potentials(spans_to(text, run, j)).items()
+                                for k, s in by_kind.items()))
+            j = len(run)
+            while j:
+                _, i, kind = best[j]
+                if kind != OTHER:
+                    out.append((kind, run[i][0], run[j - 1][1]))
+                j = i
         return sorted(out, key=lambda s: s[1])
 
 

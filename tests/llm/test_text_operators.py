@@ -274,3 +274,10 @@ def test_personal_data_patterns_and_field(spark):
     assert rows[3].text == PERSONAL[3]
     assert rows[5].text is None and rows[6].text == "" and len(rows) == 9
     assert pii.find_personal_data(docs.limit(0), model).count() == 0
+
+
+def test_entities_in_long_runs_of_numbers_stay_whole():
+    field = pii.SpanField({("phone", "words=3"): 1.0})
+    text = " ".join(str(i) for i in range(1200))
+    assert [text[a:b].split() for _, a, b in field.decode(text)] == [
+        [str(i), str(i + 1), str(i + 2)] for i in range(0, 1200, 3)]
