@@ -194,11 +194,12 @@ def fit_field(texts: list[str], steps: int = 60, rate: float = 0.3, ridge: float
 def sample_texts(docs: DataFrame, text: str = "text", rows: int = 2000, max_bytes: int = 20_000) -> list[str]:
     """At most ``rows`` different texts with a digit or ``@``, of up to ``max_bytes`` bytes, in hash order.
 
-    In large tables they are looked for among about four times as many documents.
+    In large tables they are chosen by hash among about four times as many such texts.
     """
-    body = docs.select(F.col(text).alias("text"))
-    chosen = (body.where(hash_share("text", 4 * rows, docs)).where(F.octet_length("text") <= max_bytes)
-              .where(F.col("text").rlike("[0-9@]")).distinct())
+    usable = (docs.select(F.col(text).alias("text")).where(F.octet_length("text") <= max_bytes)
+              .where(F.col("text").rlike("[0-9@]")))
+    different = usable.select(F.xxhash64("text")).distinct()
+    chosen = usable.where(hash_share("text", 4 * rows, different)).distinct()
     return [r.text for r in chosen.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
 
 

@@ -281,3 +281,10 @@ def test_entities_in_long_runs_of_numbers_stay_whole():
     text = " ".join(str(i) for i in range(1200))
     assert [text[a:b].split() for _, a, b in field.decode(text)] == [
         [str(i), str(i + 1), str(i + 2)] for i in range(0, 1200, 3)]
+
+
+def test_enough_texts_with_digits_are_found_where_they_are_rare(spark):
+    rows = [(f"word {i}" if i % 20 == 0 else "only words " + "x" * (i % 50),) for i in range(4000)]
+    docs = spark.createDataFrame(rows + [("copy 1",)] * 4000, "text string")
+    texts = pii.sample_texts(docs, rows=50)
+    assert len(set(texts)) == len(texts) == 50 and all(re.search("[0-9]", t) for t in texts)
