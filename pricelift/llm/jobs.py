@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricelift.llm import (byte_bpe, embeddings, packing, pii, quality, sharding, simhash, suffixes,
+from pricelift.llm import (byte_bpe, embeddings, packing, pii, quality, resampling, sharding, simhash, suffixes,
                            token_counts, toxicity)
 from pricelift.llm.common import crc32_text
 
@@ -115,3 +115,10 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents' tokens in sequences of at most 2048."""
     docs = documents(spark, tables).select("doc_id", "text")
     return packing.pack(packing.token_pieces(docs, tokenizer_text("word_bpe_49k.json")))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, ranked by score."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    target = resampling.bucket_counts(spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return resampling.resample(docs, resampling.bucket_gains(resampling.bucket_counts(docs), target))
