@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricelift.llm import (byte_bpe, embeddings, packing, pii, quality, resampling, sharding, simhash, suffixes,
-                           token_counts, toxicity)
+from pricelift.llm import (byte_bpe, embeddings, packing, pii, quality, resampling, secret_scan, sharding, simhash,
+                           suffixes, token_counts, toxicity)
 from pricelift.llm.common import crc32_text
 
 
@@ -122,3 +122,13 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).select("doc_id", "text")
     target = resampling.bucket_counts(spark.read.parquet(f"{tables}/benchmark.parquet"))
     return resampling.resample(docs, resampling.bucket_gains(resampling.bucket_counts(docs), target))
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in each document: pattern matches, and all spans with those that look random."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_models(secret_scan.labelled_strings(docs)))
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+    line = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")),
+                        F.sha2(line("base_spans"), 256).alias("base_sha256"), line("spans").alias("spans"))
