@@ -47,13 +47,16 @@ class Preprocessor:
     fills: dict = field(default_factory=dict)
     vocabulary: dict = field(default_factory=dict)
 
-    def filled(self, df: DataFrame) -> DataFrame:
+    def fill_columns(self) -> dict[str, Column]:
         """Numerics as doubles with nulls replaced by training medians; categorical
         nulls replaced by the training mode."""
         cols = {n: F.coalesce(F.col(n).cast("double"), F.lit(float(self.fills[n])))
                 for n in self.numeric}
-        cols.update({n: F.coalesce(F.col(n), F.lit(self.fills[n])) for n in self.categorical})
-        return df.withColumns(cols)
+        return cols | {n: F.coalesce(F.col(n), F.lit(self.fills[n])) for n in self.categorical}
+
+    def filled(self, df: DataFrame) -> DataFrame:
+        """``df`` with the predictors of :meth:`fill_columns`."""
+        return df.withColumns(self.fill_columns())
 
     def indicator_names(self) -> list[str]:
         return [f"{c}_{lvl}" for c in self.categorical for lvl in self.vocabulary[c]]
@@ -97,6 +100,8 @@ def exact_medians(rows: DataFrame, columns: dict[str, Column], accuracy: int = 1
     Approximate quantiles bracket each median first; then only the distinct values
     inside the bracket are counted, so no task holds all values of a column."""
     names, values = list(columns), [c.cast("double") for c in columns.values()]
+    if not names:
+        return {}
     near = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
     found = rows.agg(*[F.struct(F.count(v).alias("n"), F.percentile_approx(v, near, accuracy).alias("q"))
                        .alias(f"c{i}") for i, v in enumerate(values)]).first()

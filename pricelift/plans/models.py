@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelift import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
-from pricelift.operators import linear, preprocess
+from pricelift.operators import backtest, linear, preprocess
 from pricelift.operators import reports as R
 from pricelift.operators.split import with_split
 from pricelift.plans import sql
@@ -169,6 +169,16 @@ def revenue_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics(spark, tables_dir, "revenue")
 
 
+def revenue_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the revenue model, trained on all earlier years, misses in each month of a year."""
+    frame = preprocess.cohort(features(spark, tables_dir), "revenue").where("order_date IS NOT NULL").select(
+        "revenue", "order_year", *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS).persist(StorageLevel.MEMORY_AND_DISK)
+    months = backtest.yearly_backtest(frame, "revenue")
+    out = spark.createDataFrame(months.collect(), months.schema)  # one row a month
+    frame.unpersist()
+    return out
+
+
 def _drivers(spark, tables_dir, name, end):
     m = CohortModel(spark, tables_dir, name)
     m.release()

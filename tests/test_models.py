@@ -96,3 +96,12 @@ def test_split_ignores_partitioning(spark):
     assert a == b
     share = sum(1 for r in a if r[2]) / len(a)
     assert 0.15 < share < 0.25
+
+
+def test_statistics_grow_with_pairs_of_levels_not_combinations(spark):
+    n = 20
+    df = spark.range(n ** 3).selectExpr("cast(id % 20 as string) a", "cast(id div 20 % 20 as string) b",
+                                        "cast(id div 400 as string) c", "double(id) y")
+    moments = linear.collect_moments(df, {}, ("a", "b", "c"), "y")[0]
+    assert len([k for k in moments if isinstance(k[0], tuple) and isinstance(k[1], tuple)]) == 3 * n * n + 3 * n
+    assert moments.of(("a", "3"), ("c", "7")) == n and moments.of(("b", "5"), linear.ONE) == n * n
