@@ -13,8 +13,9 @@ from pricelift import DISCOUNT_GRID
 from pricelift.operators import boosting, linear, recommend, scenarios
 from pricelift.plans.models import SPLIT_SQL, cohort_frame
 from pricelift.plans import sql
-from pricelift.session import run_dir
+from pricelift.session import run_dir, saved_dir
 from pricelift.sources import tables
+from pricelift.sources.saved import SavedResults, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -31,22 +32,29 @@ def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uplift_frame(spark, tables_dir).where(F.col("is_test"))
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, *parameters: object) -> str:
+    """What the raw rows behind the feature table, and the parameters, are known by."""
+    return fingerprint([tables.spread(tables.read_table(spark, tables_dir, n)) for n in tables.RAW_TABLES], *parameters)
+
+
 def uplift_model(spark: SparkSession, tables_dir: str,
                  params: boosting.BoostingParams = boosting.BoostingParams()) -> boosting.BoostedFit:
-    """The boosted revenue model of the uplift population, fitted on all its training rows."""
-    frame = uplift_frame(spark, tables_dir).where(~F.col("is_test"))
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    fit = boosting.fit_boosted(frame, "revenue", params)
-    frame.unpersist()
-    return fit
+    """The boosted revenue model of the uplift population, fitted on all its training rows.
+
+    It is fitted once for the same raw rows and parameters, and loaded by every later job."""
+    def fit(path: str) -> None:
+        frame = uplift_frame(spark, tables_dir).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+        boosting.fit_boosted(frame, "revenue", params).save(spark, path)
+        frame.unpersist()
 
+    saved = SavedResults(spark, saved_dir(spark, "uplift-models"))
+    return boosting.load_boosted(spark, saved.get(input_fingerprint(spark, tables_dir, params), fit))
 
-def uplift_model_metrics(spark: SparkSession, tables_dir: str,
-                         holdout: DataFrame | None = None) -> DataFrame:
+
+def uplift_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of the boosted revenue model."""
     fit = uplift_model(spark, tables_dir)
-    if holdout is None:
-        holdout = holdout_rows(spark, tables_dir)
-    return linear.regression_metrics(fit.score(holdout), "revenue")
+    return linear.regression_metrics(fit.score(holdout_rows(spark, tables_dir)), "revenue")
 
 
 def discount_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,48 +66,46 @@ def holdout_segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.segment_sizes(holdout_rows(spark, tables_dir))
 
 
-def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str,
-                   holdout: DataFrame | None = None) -> DataFrame:
-    fit = uplift_model(spark, tables_dir)
-    if holdout is None:
-        holdout = holdout_rows(spark, tables_dir)
-    scored = scenarios.score_with_baseline(holdout, fit.score, DISCOUNT_GRID)
+def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str) -> DataFrame:
+    scored = scenarios.score_with_baseline(holdout_rows(spark, tables_dir), uplift_model(spark, tables_dir).score,
+                                           DISCOUNT_GRID)
     return scenarios.uplift_by_segment(scored, pairing)
 
 
-def store_uplift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Store the model's holdout metrics and the segment-paired uplift table as
-    headed CSVs and return the stored uplift rows."""
-    fit = uplift_model(spark, tables_dir)
-    # Metrics and scenarios both read the holdout; derive it from the raw
-    # tables once for the two passes (recomputed from lineage if lost).
-    holdout = holdout_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    metrics = linear.regression_metrics(fit.score(holdout), "revenue").first()
-    log.info("uplift model holdout: rows=%s rmse=%s r2=%s", *metrics)
-    tables.write_csv(spark.createDataFrame([tuple(metrics)], "test_rows long, rmse double, r2 double"),
-                     f"{out_dir}/uplift_model_metrics")
-    tables.write_csv(learned_uplift(spark, tables_dir, "segment", holdout),
-                     f"{out_dir}/discount_uplift_by_segment")
-    holdout.unpersist()
-    stored = tables.read_csv(spark, f"{out_dir}/discount_uplift_by_segment", UPLIFT_SCHEMA)
-    return scenarios.order_uplift(stored)
+def saved_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment uplift table of these raw rows, scored when a job first asks for it."""
+    def score(path: str) -> None:
+        tables.write_csv(learned_uplift(spark, tables_dir, "segment"), path)
+
+    saved = SavedResults(spark, saved_dir(spark, "segment-uplift"))
+    key = input_fingerprint(spark, tables_dir, boosting.BoostingParams(), DISCOUNT_GRID)
+    return tables.read_csv(spark, saved.get(key, score), UPLIFT_SCHEMA)
 
 
 def discount_uplift_by_segment(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    return store_uplift(spark, tables_dir, out_dir or run_dir(spark, "uplift", tables_dir))
+    """Predicted revenue uplift per segment and discount depth, stored as a headed CSV
+    beside the model's holdout metrics."""
+    out = out_dir or run_dir(spark, "uplift", tables_dir)
+    uplift = saved_uplift(spark, tables_dir)
+    metrics = uplift_model_metrics(spark, tables_dir).first()
+    log.info("uplift model holdout: rows=%s rmse=%s r2=%s", *metrics)
+    tables.write_csv(spark.createDataFrame([tuple(metrics)], "test_rows long, rmse double, r2 double"),
+                     f"{out}/uplift_model_metrics")
+    tables.write_csv(uplift, f"{out}/discount_uplift_by_segment")
+    return scenarios.order_uplift(tables.read_csv(spark, f"{out}/discount_uplift_by_segment", UPLIFT_SCHEMA))
 
 
 def uplift_by_segment_row_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learned_uplift(spark, tables_dir, "row")
 
 
-def pricing_recommendations(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    """Recommendations from the stored uplift table, stored as a headed CSV."""
+def pricing_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            **guardrails: float) -> DataFrame:
+    """The best discount depth per segment within the ``guardrails`` of :func:`recommend.eligible`,
+    from the saved uplift table; stored as a headed CSV. Trying other guardrails fits and scores nothing."""
     out = out_dir or run_dir(spark, "recommendations", tables_dir)
-    uplift = store_uplift(spark, tables_dir, out)
-    recs = recommend.recommend(uplift)
+    recs = recommend.recommend(saved_uplift(spark, tables_dir), **guardrails)
     tables.write_csv(recs, f"{out}/pricing_recommendations")
     return recommend.rank_offers(
         tables.read_csv(spark, f"{out}/pricing_recommendations", UPLIFT_SCHEMA))

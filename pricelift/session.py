@@ -57,3 +57,8 @@ def run_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
 
     A job that runs again finds what it stored before, so it can replace or resume it."""
     return f"{checkpoint_dir(spark)}/pricelift/{name}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
+def saved_dir(spark: SparkSession, name: str) -> str:
+    """The folder of saved results of one kind, shared by all jobs and all folders of tables."""
+    return f"{checkpoint_dir(spark)}/pricelift/saved/{name}"
