@@ -21,7 +21,6 @@ from datetime import date, timedelta
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pricelift.operators.cleaning import clean_customers, clean_products, clean_sales
 from pricelift.operators.features import FEATURE_COLUMNS, features_from_clean
@@ -29,6 +28,7 @@ from pricelift.operators.joins import fits_broadcast
 from pricelift.plans import features as PF
 from pricelift.session import run_dir
 from pricelift.sources.saved import digest_columns
+from pricelift.sources.tables import read_log
 
 LOAD_DAY = "load_day"
 DIGEST = "n long, h1 string, h2 string"
@@ -39,21 +39,13 @@ INDEX_LOG = f"{LOAD_DAY} date, dimension string, key string, run long"
 REOPENED = (-1, None, None)
 
 
-def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The entries of a log, none if it was never written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _append(rows: DataFrame, path: str) -> None:
     rows.coalesce(1).write.mode("append").parquet(path)
 
 
 def _days(spark: SparkSession, out_dir: str) -> dict[date, tuple]:
     """The digest under which each day was last recorded."""
-    last = _log(spark, f"{out_dir}/_days", DAY_LOG).groupBy(LOAD_DAY).agg(F.max_by(F.struct("n", "h1", "h2"), "run"))
+    last = read_log(spark, f"{out_dir}/_days", DAY_LOG).groupBy(LOAD_DAY).agg(F.max_by(F.struct("n", "h1", "h2"), "run"))
     return {day: tuple(seen) for day, seen in last.collect()}
 
 
@@ -79,8 +71,8 @@ def changed_keys(raw: dict[str, DataFrame], known: DataFrame) -> DataFrame:
 
 def _reopen_days(spark: SparkSession, out_dir: str, raw: dict[str, DataFrame], run: int) -> None:
     """Record the days that use a changed product or customer as open, then the changed keys as seen."""
-    changed = changed_keys(raw, _log(spark, f"{out_dir}/_keys", KEY_LOG)).persist(StorageLevel.MEMORY_AND_DISK)
-    index = _log(spark, f"{out_dir}/_key_days", INDEX_LOG)
+    changed = changed_keys(raw, read_log(spark, f"{out_dir}/_keys", KEY_LOG)).persist(StorageLevel.MEMORY_AND_DISK)
+    index = read_log(spark, f"{out_dir}/_key_days", INDEX_LOG)
     current = index.groupBy(LOAD_DAY).agg(F.max("run").alias("run"))
     keys = changed.select(F.col("dimension").alias("d"), F.col("key").alias("k"))
     used = index.join(keys, F.col("key").eqNullSafe(F.col("k")) & (F.col("dimension") == F.col("d")), "left_semi")
@@ -125,7 +117,7 @@ def refresh_features(spark: SparkSession, raw_sales: DataFrame, raw_products: Da
             & F.to_date("loaded_at").isin(*chunk))).withColumn(LOAD_DAY, F.to_date("loaded_at"))
         keys = F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).alias("key")) for c in ("product_id", "customer_id")))
         _append(batch.select(LOAD_DAY, F.inline(keys)).distinct().withColumn("run", F.lit(run)), f"{out_dir}/_key_days")
-        used = _log(spark, f"{out_dir}/_key_days", INDEX_LOG).where(F.col("run") == run)
+        used = read_log(spark, f"{out_dir}/_key_days", INDEX_LOG).where(F.col("run") == run)
         priced = {r[0] for r in used.select(LOAD_DAY).distinct().collect()}
         rows = features_from_clean(batch.drop(LOAD_DAY), products, customers, broadcast=broadcast).withColumn(
             LOAD_DAY, F.to_date("loaded_at"))

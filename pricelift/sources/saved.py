@@ -14,9 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pricelift import __version__
+from pricelift.sources.tables import read_log
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +51,7 @@ class SavedResults:
 
     def find(self, key: str) -> str | None:
         """The folder of the latest finished result with this fingerprint."""
-        try:
-            done = self.spark.read.schema(FINISHED).parquet(f"{self.folder}/_finished")
-        except AnalysisException:  # nothing has been saved yet
-            return None
+        done = read_log(self.spark, f"{self.folder}/_finished", FINISHED)
         last = done.where(F.col("fingerprint") == key).orderBy(F.col("saved_at").desc()).first()
         return last and last.path
 

@@ -106,6 +106,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that jobs append to, with no rows if nothing was ever written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_features(spark: SparkSession, parquet_path: str, csv_path: str | None = None,
                   csv_schema: str | None = None) -> DataFrame:
     """The stored feature table: Parquet if present, else its CSV copy, else an error."""

@@ -99,37 +99,74 @@ def late_flag(grace_days: int = GRACE_DAYS):
     return F.col("loaded_at") > close_at
 
 
+OPEN_DAYS = "order_date date, lines long, revenue double, clock timestamp, batch long"
+DAYS = "order_date date, lines long, revenue double, batch long"
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows in a partition of its own, which a repeated batch replaces."""
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
+def close_days(batch: DataFrame, batch_id: int, out: str, late_out: str, grace_days: int = GRACE_DAYS) -> None:
+    """Take one batch of feature rows into the daily revenue tables.
+
+    Late lines go to ``late_out``. The others are added to their days in ``<out>_open``,
+    which also holds the load clock (the latest loaded_at so far). Days whose grace period
+    the clock has passed move to ``<out>_closed``, each once. Every table has a partition per
+    batch, and a batch reads the open days that the one before it left, never earlier lines."""
+    spark = batch.sparkSession
+    dated = batch.where("order_date IS NOT NULL").withColumn("is_late", late_flag(grace_days)).persist()
+    _write_batch(dated.where("is_late").drop("is_late"), late_out, batch_id)
+    before = tables.read_log(spark, f"{out}_open", OPEN_DAYS).where(F.col("batch") < batch_id)
+    before = before.where(F.col("batch") == F.lit(before.agg(F.max("batch")).first()[0]))
+    added = dated.select("order_date", F.when(~F.col("is_late"), 1).otherwise(0).alias("lines"),
+                         F.when(~F.col("is_late"), F.col("revenue")).otherwise(0.0).alias("revenue"),
+                         F.col("loaded_at").cast("timestamp").alias("clock"))
+    # The row without a date keeps the clock where no day is open.
+    days = (added.unionByName(before.drop("batch")).groupBy("order_date")
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.max("clock").alias("clock")).persist())
+    clock = days.agg(F.max("clock")).first()[0]
+    # A day that only has late lines closes without any, unless it has closed before.
+    known = tables.read_log(spark, f"{out}_closed", DAYS).where(F.col("batch") < batch_id).select("order_date")
+    dated_days = days.where("order_date IS NOT NULL").drop("clock")
+    counted = dated_days.where("lines > 0").unionByName(dated_days.where("lines = 0").join(known, "order_date", "left_anti"))
+    closes = F.to_timestamp(F.date_add(F.col("order_date"), grace_days + 1))
+    passed = F.coalesce(closes < F.lit(clock), F.lit(False))
+    _write_batch(counted.where(passed), f"{out}_closed", batch_id)
+    mark = spark.createDataFrame([(None, 0, 0.0, clock)], OPEN_DAYS.removesuffix(", batch long"))
+    _write_batch(counted.where(~passed).withColumn("clock", F.lit(clock)).unionByName(mark).coalesce(1),
+                 f"{out}_open", batch_id)
+    days.unpersist()
+    dated.unpersist()
+
+
+def daily_revenue_so_far(spark: SparkSession, out: str, late_out: str) -> DataFrame:
+    """One row per order date: on-time lines and revenue of closed and open days, and the late lines.
+
+    A line that arrives out of order, after its day has closed, adds a second row to the
+    closed days; both count here."""
+    closed = tables.read_log(spark, f"{out}_closed", DAYS).drop("batch")
+    left = tables.read_log(spark, f"{out}_open", OPEN_DAYS)
+    left = left.where(F.col("batch") == F.lit(left.agg(F.max("batch")).first()[0])).where("order_date IS NOT NULL")
+    late = tables.read_log(spark, late_out, "order_date date")
+    none = F.lit(0).cast("long")
+    return (closed.unionByName(left.drop("clock", "batch")).withColumn("late_lines", none)
+            .unionByName(late.select("order_date", none.alias("lines"), F.lit(0.0).alias("revenue"),
+                                     F.lit(1).cast("long").alias("late_lines")))
+            .groupBy("order_date").agg(*(F.sum(c).alias(c) for c in ("lines", "revenue", "late_lines"))))
+
+
 def daily_revenue(stream_features: DataFrame, out: str, late_out: str, checkpoint: str,
                   grace_days: int = GRACE_DAYS) -> None:
-    """Daily on-time lines and revenue plus late-line counts by order date.
-
-    Each day's totals are kept in streaming state (one small entry per day).
-    After every batch the full day table is replaced, and the days whose
-    grace period has passed on the load clock (the latest loaded_at seen)
-    are written to ``<out>_closed``.  Late lines are appended to a side
-    table by a second query with its own checkpoint."""
-    dated = stream_features.where(F.col("order_date").isNotNull()).withColumn(
-        "is_late", late_flag(grace_days))
-    per_day = dated.groupBy("order_date").agg(
-        F.count_if(~F.col("is_late")).alias("lines"),
-        F.coalesce(F.sum(F.when(~F.col("is_late"), F.col("revenue"))), F.lit(0.0)).alias("revenue"),
-        F.count_if(F.col("is_late")).alias("late_lines"),
-        F.max("loaded_at").alias("__last_load"))
+    """Daily on-time lines and revenue plus late-line counts by order date, in one pass over the stream.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clock = batch.agg(F.max("__last_load")).first()[0]
-        days = batch.drop("__last_load")
-        days.write.mode("overwrite").parquet(out)
-        if clock is not None:
-            closes = F.to_timestamp(F.date_add(F.col("order_date"), grace_days + 1))
-            days.where(closes <= F.lit(clock)).write.mode("overwrite").parquet(out + "_closed")
-        batch.unpersist()
-
-    _run(per_day.writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint + "/days").foreachBatch(write))
-    _run(dated.where("is_late").drop("is_late").writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint + "/late").option("path", late_out))
+    A day is emitted once, when it closes (see :func:`close_days`); a watermark would drop
+    lines that share the latest load time. ``out`` is the whole report once no more lines are available."""
+    _run(stream_features.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, batch_id: close_days(batch, batch_id, out, late_out, grace_days)))
+    tables.write_parquet(daily_revenue_so_far(stream_features.sparkSession, out, late_out), out)
 
 
 def deduplicated_lines(clean_stream: DataFrame, out: str, checkpoint: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pricelift.operators.cleaning import clean_sales
 from pricelift.operators import reports as R
 from pricelift.operators.features import build_features
+from pricelift.plans.features import features
 from pricelift.streaming import sales as S
 from tests.dirty import SALES, SALES_SCHEMA, raw_frames
 
@@ -65,3 +66,58 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
 def _raw(df):
     from pricelift.sources import read_raw
     return read_raw(df)
+
+
+def test_each_day_closes_once_over_batches_and_a_repeated_batch(spark, tmp_path):
+    def line(i, day, loaded, revenue=1.0):
+        return i, dt.date.fromisoformat(day) if day else None, revenue, dt.datetime.fromisoformat(loaded)
+
+    schema = "order_id long, order_date date, revenue double, loaded_at timestamp"
+    out, late = str(tmp_path / "daily"), str(tmp_path / "late")
+    batches = [
+        [line(1, "2025-01-01", "2025-01-01T10:00:00"), line(2, "2025-01-01", "2025-01-02T10:00:00", 2.5), line(3, None, "2025-01-02T11:00:00")],
+        [line(4, "2025-01-01", "2025-02-01T00:00:00"), line(5, "2025-01-02", "2025-02-01T00:00:00")],  # the clock is at the end, not past it
+        [line(6, "2025-01-01", "2025-02-01T00:00:00"), line(7, "2025-01-01", "2025-02-01T00:00:01")],
+        [],
+        [line(8, "2025-01-01", "2025-03-01T00:00:00"), line(9, "2025-01-02", "2025-01-20T00:00:00"), line(10, "2025-02-27", "2025-03-01T00:00:00")],
+    ]
+    closed = lambda: [tuple(r) for r in spark.read.schema(S.DAYS).parquet(f"{out}_closed").orderBy("batch", "order_date").collect()]
+    for i, rows in enumerate(batches):
+        for _ in range(1 + i % 2):  # every other batch is repeated, as after a lost driver
+            S.close_days(spark.createDataFrame(rows, schema), i, out, late)
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    assert closed() == [(first, 4, 5.5, 2), (second, 2, 2.0, 4)]
+    found = {r.order_date: (r.lines, r.revenue, r.late_lines) for r in S.daily_revenue_so_far(spark, out, late).collect()}
+    assert found == {first: (4, 5.5, 2), second: (2, 2.0, 0), dt.date(2025, 2, 27): (1, 1.0, 0)}
+    # All lines in one batch give the same report.
+    S.close_days(spark.createDataFrame(sum(batches, []), schema), 0, out + "1", late + "1")
+    assert found == {r.order_date: (r.lines, r.revenue, r.late_lines)
+                     for r in S.daily_revenue_so_far(spark, out + "1", late + "1").collect()}
+
+
+def test_a_replaced_input_starts_anew_and_a_new_file_resumes(spark, tmp_path, monkeypatch):
+    from pricelift.plans import streams
+
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name, tables_dir: f"{tmp_path}/work/{name}")
+    from tests.dirty import CUSTOMER_SCHEMA, CUSTOMERS, PRODUCT_SCHEMA, PRODUCTS
+
+    spark.createDataFrame(CUSTOMERS, CUSTOMER_SCHEMA).write.parquet(f"{tmp_path}/customer_info.parquet")
+
+    def check(sales, products):
+        """All streams equal the batch report; returns the folder they used."""
+        for name, rows, schema in (("sales_data", sales, SALES_SCHEMA), ("product_info", products, PRODUCT_SCHEMA)):
+            if rows:
+                spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+        want = sorted(map(str, features(spark, str(tmp_path)).collect()))
+        assert sorted(map(str, streams.stream_features(spark, str(tmp_path)).collect())) == want
+        assert sum(r.lines + r.late_lines for r in streams.stream_daily_revenue(spark, str(tmp_path)).collect()) == len(
+            [r for r in features(spark, str(tmp_path)).collect() if r.order_date])
+        return {f.name for f in (tmp_path / "work" / "stream-features").iterdir() if f.name != "_files"}
+
+    first = check(SALES, PRODUCTS)
+    assert check(None, None) == first
+    spark.createDataFrame(SALES[:2], SALES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/sales_data.parquet")
+    assert check(None, None) == first  # a file was added: the stream goes on
+    second = check(SALES[:4], None)
+    assert len(second) == 2
+    assert len(check(None, [(*PRODUCTS[0][:4], "77", "Pan"), *PRODUCTS[1:]])) == 3
