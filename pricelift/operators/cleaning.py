@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelift.functions import clean_number, normalize_label, parse_date, round_quantity
 from pricelift.functions.dates import date_stages
-from pricelift.functions.numbers import number_stages
+from pricelift.functions.numbers import NUMBER_PATTERN, number_stages
+from pricelift.functions.text import strip_edges
 
 SALES_LABELS = ("delivery_status", "payment_method", "region")
 PRODUCT_LABELS = ("category", "supplier_code")
@@ -44,6 +45,18 @@ def staged(df: DataFrame, numbers: tuple[str, ...] = (), dates: tuple[str, ...]
     return df
 
 
+def coerce_numeric(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Columns of stored results as doubles. Text must be a plain number, without a decimal
+    comma; anything else, such as ``1d``, and every NaN or infinity becomes null."""
+    text = {n for n, kind in df.dtypes if kind == "string"}
+    out = {}
+    for n in columns:
+        v = strip_edges(F.col(n))
+        v = F.when(v.rlike(NUMBER_PATTERN), v.cast("double")) if n in text else F.col(n).cast("double")
+        out[n] = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return df.withColumns(out)
+
+
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every raw sales line with cleaned, typed values; nothing is dropped."""
     c = F.col

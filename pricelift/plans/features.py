@@ -70,7 +70,10 @@ def strict_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_features(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Build the feature table and store it as Parquet and as a headed CSV
     copy (both replacing earlier versions); returns the stored Parquet rows."""
-    df = features(spark, tables_dir)
+    return _stored(spark, features(spark, tables_dir), out_dir)
+
+
+def _stored(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
     tables.write_parquet(df, f"{out_dir}/features.parquet")
     stored = spark.read.parquet(f"{out_dir}/features.parquet")
     tables.write_csv(stored, f"{out_dir}/features.csv")
@@ -82,6 +85,13 @@ def build_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return store_features(spark, tables_dir, out_dir or run_dir(spark, "features", tables_dir))
 
 
+def features_from_csv(spark: SparkSession, exports_dir: str, out_dir: str) -> DataFrame:
+    """The feature job over raw CSV exports: ``sales_data.csv``, ``product_info.csv`` and
+    ``customer_info.csv``, each a headed file or a folder of them."""
+    raw = [tables.read_csv_export(spark, f"{exports_dir.rstrip('/')}/{n}.csv") for n in tables.RAW_TABLES]
+    return _stored(spark, build_features(*raw), out_dir)
+
+
 def input_column_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of each raw table in stored order, from the schemas alone."""
     return tables.column_inventory(

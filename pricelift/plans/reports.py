@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelift.operators.cleaning import coerce_numeric
 from pricelift.operators.features import FEATURE_SCHEMA
 from pricelift.operators import reports as R
 from pricelift.plans import sql
@@ -29,18 +30,12 @@ def descriptive_reports(spark: SparkSession, features_dir: str, out_dir: str) ->
     df = tables.load_features(spark, f"{features_dir}/features.parquet",
                               f"{features_dir}/features.csv", FEATURE_SCHEMA)
     tables.require_columns(df, R.REPORT_REQUIRED)
-    df = R.recoerce(_numeric(df))
+    df = R.recoerce(coerce_numeric(df, ("revenue", "unit_price", "base_price", "discount_applied")))
     for name, report in REPORTS.items():
         tables.write_csv(report(df), f"{out_dir}/{name}")
     return R.kpi_overall(df)
 
 
-def _numeric(df: DataFrame) -> DataFrame:
-    """Money columns as doubles; text that is no plain number becomes null."""
-    return df.withColumns({n: F.col(n).try_cast("double") for n in
-                           ("revenue", "unit_price", "base_price", "discount_applied")})
-
-
 def descriptive_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the features, then run the report stage over them."""
     out = out_dir or run_dir(spark, "reports", tables_dir)

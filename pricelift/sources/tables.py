@@ -79,18 +79,54 @@ def column_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, "table_name string, position int, column_name string")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A headed CSV with doubled quotes escaped; quoted values may span lines.
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of a CSV holds a line break: some line then has an odd number of quotes.
+
+    Many tasks count at once, whatever the file's size."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
+             multi_line: bool = True) -> DataFrame:
+    """A headed CSV with doubled quotes escaped; padding is kept.
 
     Without a ``schema`` every column is text and missing tokens become null; with
-    one, the file holds results of this library and only an absent value is null."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    one, the file holds results of this library and only an absent value is null.
+    ``multi_line`` allows line breaks in quoted values, but then each file is one task."""
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema:
         reader = reader.option("nullValue", "\0")  # an unquoted nothing is null, "" is empty text
     df = reader.schema(schema).csv(path) if schema else reader.csv(path)
     return read_raw(df) if schema is None else df
 
 
+def read_csv_export(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """A raw table from one headed CSV file or a folder of them; each file may order its columns in its own way.
+
+    Every column is text with missing tokens as nulls, but for the loader's keys and load
+    time (in UTC where it names no zone). ``multi_line=None`` finds out whether any quoted
+    value holds a line break. Where none does, large files are split between many tasks.
+    In files whose lines end in CR LF, such a break inside a value becomes LF."""
+    if multi_line is None:  # such a value leaves an odd number of quotes on a line
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():  # reads the first line of each
+        by_header.setdefault(tuple(spark.read.option("header", True).csv(file).columns), []).append(file)
+    out = None
+    for files in by_header.values():
+        part = read_csv(spark, files, multi_line=multi_line)
+        out = part if out is None else out.unionByName(part)
+    types = {"order_id": "bigint", "line_no": "int"}
+    out = out.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in out.columns})
+    if "loaded_at" in out.columns:
+        zoned = F.col("loaded_at").rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$")
+        out = out.withColumn("loaded_at", F.when(zoned, F.col("loaded_at")).otherwise(F.concat("loaded_at", F.lit("Z")))
+                             .cast("timestamp"))
+    return out
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV folder; padding, quotes and line breaks in values are kept."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')

@@ -63,3 +63,14 @@ def test_parse_date(spark, raw, expected):
 def test_safe_div(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (1.0, 4.0)], "a double, b double")
     assert [r[0] for r in df.select(safe_div(F.col("a"), F.col("b"))).collect()] == [None, None, 0.25]
+
+
+def test_coerce_numeric_takes_plain_numbers_only(spark):
+    from pricelift.operators.cleaning import coerce_numeric
+
+    texts = ["1", " 2.5 ", "-3e2", "1d", "2f", "0x1p3", "nan", "NaN", "Infinity", "-inf", "1e999", "1,5", "", None]
+    rows = coerce_numeric(spark.createDataFrame([(t,) for t in texts], "x string"), ("x",)).collect()
+    assert [r[0] for r in rows] == [1.0, 2.5, -300.0] + [None] * 11
+    doubles = [0.1, 1e-7, 12345678.9, float("nan"), float("inf"), None]
+    rows = coerce_numeric(spark.createDataFrame([(t,) for t in doubles], "x double"), ("x",)).collect()
+    assert [r[0] for r in rows] == doubles[:3] + [None] * 3
