@@ -20,7 +20,7 @@ from pricelift.sources import tables
 
 log = logging.getLogger(__name__)
 
-MODEL_COLUMNS = ("order_id", "line_no", "quantity", "revenue", *NUMERIC_PREDICTORS,
+MODEL_COLUMNS = ("order_id", "line_no", "customer_id", "quantity", "revenue", *NUMERIC_PREDICTORS,
                  *CATEGORICAL_PREDICTORS)
 
 

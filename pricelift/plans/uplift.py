@@ -4,13 +4,15 @@ holdout lines, segment uplift and guardrailed recommendations."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelift import DISCOUNT_GRID
-from pricelift.operators import boosting, linear, recommend, scenarios
+from pricelift import DISCOUNT_GRID, SEGMENT
+from pricelift.operators import boosting, confidence, linear, recommend, scenarios
+from pricelift.operators.split import holdout_flag
 from pricelift.plans.models import SPLIT_SQL, cohort_frame
 from pricelift.plans import sql
 from pricelift.session import run_dir, saved_dir
@@ -32,23 +34,28 @@ def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uplift_frame(spark, tables_dir).where(F.col("is_test"))
 
 
+SPLIT_SEED = 42
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, *parameters: object) -> str:
     """What the raw rows behind the feature table, and the parameters, are known by."""
     return fingerprint([tables.spread(tables.read_table(spark, tables_dir, n)) for n in tables.RAW_TABLES], *parameters)
 
 
-def uplift_model(spark: SparkSession, tables_dir: str,
-                 params: boosting.BoostingParams = boosting.BoostingParams()) -> boosting.BoostedFit:
-    """The boosted revenue model of the uplift population, fitted on all its training rows.
+def uplift_model(spark: SparkSession, tables_dir: str, params: boosting.BoostingParams = boosting.BoostingParams(),
+                 seed: int = SPLIT_SEED, frame: DataFrame | None = None) -> boosting.BoostedFit:
+    """The boosted revenue model of the uplift population, fitted on all training rows of a split.
 
-    It is fitted once for the same raw rows and parameters, and loaded by every later job."""
+    It is fitted once for the same raw rows, parameters and split seed, and loaded by every
+    later job. ``frame`` holds the population's rows where the caller has them already."""
     def fit(path: str) -> None:
-        frame = uplift_frame(spark, tables_dir).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
-        boosting.fit_boosted(frame, "revenue", params).save(spark, path)
-        frame.unpersist()
+        rows = uplift_frame(spark, tables_dir) if frame is None else frame
+        train = rows.where(~holdout_flag(seed=seed)).persist(StorageLevel.MEMORY_AND_DISK)
+        boosting.fit_boosted(train, "revenue", params).save(spark, path)
+        train.unpersist()
 
     saved = SavedResults(spark, saved_dir(spark, "uplift-models"))
-    return boosting.load_boosted(spark, saved.get(input_fingerprint(spark, tables_dir, params), fit))
+    return boosting.load_boosted(spark, saved.get(input_fingerprint(spark, tables_dir, params, seed), fit))
 
 
 def uplift_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,19 +73,23 @@ def holdout_segment_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.segment_sizes(holdout_rows(spark, tables_dir))
 
 
-def learned_uplift(spark: SparkSession, tables_dir: str, pairing: str) -> DataFrame:
-    scored = scenarios.score_with_baseline(holdout_rows(spark, tables_dir), uplift_model(spark, tables_dir).score,
-                                           DISCOUNT_GRID)
-    return scenarios.uplift_by_segment(scored, pairing)
+def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every holdout line at every discount depth, with its prediction and its own baseline."""
+    return scenarios.score_with_baseline(holdout_rows(spark, tables_dir), uplift_model(spark, tables_dir).score,
+                                         DISCOUNT_GRID)
 
 
-def saved_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The segment uplift table of these raw rows, scored when a job first asks for it."""
+def saved_uplift(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED,
+                 frame: DataFrame | None = None) -> DataFrame:
+    """The segment uplift table of these raw rows and split seed, scored when a job first asks for it."""
     def score(path: str) -> None:
-        tables.write_csv(learned_uplift(spark, tables_dir, "segment"), path)
+        rows = uplift_frame(spark, tables_dir) if frame is None else frame
+        fit = uplift_model(spark, tables_dir, seed=seed, frame=frame)
+        scored = scenarios.score_with_baseline(rows.where(holdout_flag(seed=seed)), fit.score, DISCOUNT_GRID)
+        tables.write_csv(scenarios.uplift_by_segment(scored, "segment"), path)
 
     saved = SavedResults(spark, saved_dir(spark, "segment-uplift"))
-    key = input_fingerprint(spark, tables_dir, boosting.BoostingParams(), DISCOUNT_GRID)
+    key = input_fingerprint(spark, tables_dir, boosting.BoostingParams(), DISCOUNT_GRID, seed)
     return tables.read_csv(spark, saved.get(key, score), UPLIFT_SCHEMA)
 
 
@@ -97,7 +108,35 @@ def discount_uplift_by_segment(spark: SparkSession, tables_dir: str,
 
 
 def uplift_by_segment_row_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learned_uplift(spark, tables_dir, "row")
+    return scenarios.uplift_by_segment(scored_holdout(spark, tables_dir), "row")
+
+
+def uplift_confidence_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 95 % interval of the row-paired uplift per segment and depth, drawn over customers."""
+    return confidence.uplift_confidence(scored_holdout(spark, tables_dir)).select(
+        *SEGMENT, "discount_rate", "n", "customers", "uplift_pct", "lower", "upper")
+
+
+def uplift_stability_by_seed(spark: SparkSession, tables_dir: str,
+                             seeds: tuple[int, ...] = (42, 43, 44, 45, 46)) -> DataFrame:
+    """How many split seeds recommend each discount depth for a segment; null: no recommendation.
+
+    The population's predictors are prepared once and read by all fits, which run side by
+    side, as one fit on its own leaves most cores idle between its many small steps."""
+    frame = uplift_frame(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    segments = frame.select(*SEGMENT).distinct().where(" AND ".join(f"{k} != 'nan'" for k in SEGMENT))
+    job = inheritable_thread_target(spark)(lambda seed: saved_uplift(spark, tables_dir, seed, frame))
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        uplifts = list(pool.map(job, seeds))
+    outcomes = None
+    for uplift in uplifts:
+        best = recommend.recommend(uplift).select(*SEGMENT, "discount_rate")
+        one = segments.join(best, list(SEGMENT), "left")
+        outcomes = one if outcomes is None else outcomes.unionByName(one)
+    counts = outcomes.groupBy(*SEGMENT, "discount_rate").agg(F.count("*").alias("seeds"))
+    out = spark.createDataFrame(counts.collect(), counts.schema)  # a few rows a segment
+    frame.unpersist()
+    return out
 
 
 def pricing_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

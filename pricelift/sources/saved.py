@@ -20,7 +20,7 @@ from pricelift.sources.tables import read_log
 
 log = logging.getLogger(__name__)
 
-FINISHED = "fingerprint string, path string, saved_at timestamp"
+FINISHED = "path string, saved_at timestamp"
 
 
 def row_hash(columns: list[str], seed: int = 0) -> Column:
@@ -51,8 +51,7 @@ class SavedResults:
 
     def find(self, key: str) -> str | None:
         """The folder of the latest finished result with this fingerprint."""
-        done = read_log(self.spark, f"{self.folder}/_finished", FINISHED)
-        last = done.where(F.col("fingerprint") == key).orderBy(F.col("saved_at").desc()).first()
+        last = read_log(self.spark, f"{self.folder}/_finished/{key}-*", FINISHED).orderBy(F.desc("saved_at")).first()
         return last and last.path
 
     def get(self, key: str, make: Callable[[str], None]) -> str:
@@ -62,7 +61,9 @@ class SavedResults:
         if path := self.find(key):
             log.info("using the saved result %s", path)
             return path
-        make(path := f"{self.folder}/{key}-{uuid.uuid4().hex[:8]}")
-        (self.spark.createDataFrame([(key, path)], "fingerprint string, path string")
-         .withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.folder}/_finished"))
+        name = f"{key}-{uuid.uuid4().hex[:8]}"
+        make(path := f"{self.folder}/{name}")
+        # Every entry is a folder of its own, so that jobs can finish at the same time.
+        (self.spark.createDataFrame([(path,)], "path string").withColumn("saved_at", F.current_timestamp())
+         .coalesce(1).write.parquet(f"{self.folder}/_finished/{name}"))
         return path

@@ -75,3 +75,18 @@ def test_recommendations_follow_other_guardrails_without_a_fit(spark, tmp_path,
     assert found(max_discount=0.2) == [("toys", 0.2)]
     assert found(min_uplift_pct=0.04) == [("toys", 0.05), ("pets", 0.1)]
     assert found(min_samples=41) == []
+
+
+def test_stability_counts_every_seed_for_every_segment(spark, small_dir, tmp_path, monkeypatch):
+    fit = boosting.fit_boosted
+    monkeypatch.setattr(boosting, "fit_boosted", lambda train, target, params: fit(
+        train, target, boosting.BoostingParams(max_iter=2)))
+    monkeypatch.setattr(uplift, "saved_dir", lambda spark, name: f"{tmp_path}/saved/{name}")
+    found = uplift.uplift_stability_by_seed(spark, small_dir, seeds=(42, 43)).collect()
+    segment = lambda r: (r.category, r.region, r.loyalty_tier)
+    every = {segment(r) for r in uplift.uplift_frame(spark, small_dir).select("category", "region", "loyalty_tier").collect()}
+    assert {segment(r) for r in found} == {s for s in every if None not in s and "nan" not in s}
+    assert all(sum(r.seeds for r in found if segment(r) == s) == 2 for s in {segment(r) for r in found})
+    assert {r.discount_rate for r in found} <= {None, 0.0, 0.05, 0.1}
+    for r in uplift.pricing_recommendations(spark, small_dir, str(tmp_path / "out")).collect():
+        assert (segment(r), r.discount_rate) in {(segment(x), x.discount_rate) for x in found}
