@@ -14,13 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from pricelift.llm.common import free_name, store
+from pricelift.llm.common import free_memory, free_name, store
 from pricelift.llm.word_tokens import WordIds
 
-#: Texts of about so many characters are looked up together.
-TOGETHER = 2_000_000
+#: Texts of about so many bytes are looked up together.
+TOGETHER = 16_000_000
 
 _CACHES: dict[int, WordIds] = {}
 
@@ -40,18 +42,19 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, text: str =
     keep = docs.drop(text, *added)
     body = free_name(keep, "_text")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<u4").tobytes()
+    end, names = np.array([end_id], "<u4").tobytes(), keep.columns
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = shared.value
         if (key := hash(rules)) not in _CACHES:
             _CACHES[key] = WordIds(rules)
-        for pdf in batches:
+        for batch in batches:
             rows, pieces = [], []
-            texts = pdf[body].fillna("").tolist()
-            group = np.cumsum([len(x) for x in texts], dtype="int64") // TOGETHER
-            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
-                for at, ids in zip(some.tolist(), _CACHES[key]([texts[i] for i in some]), strict=True):
+            texts = pc.fill_null(batch.column(body), "")
+            group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="int64") // TOGETHER
+            bounds = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+            for first, last in zip(bounds, bounds[1:], strict=False):
+                for at, ids in enumerate(_CACHES[key](texts.slice(first, last - first)), first):
                     ids += end
                     n = len(ids) // 4
                     cuts = [*range(0, n, full), n]
@@ -60,26 +63,29 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int = 1, text: str =
                     for a, b in zip(cuts, cuts[1:], strict=False):
                         rows.append(at)
                         pieces.append((a, b - a, zlib.crc32(ids[4 * a:4 * b]), n))
-            out = pdf.drop(columns=body).iloc[rows].reset_index(drop=True)
-            yield out.assign(**dict(zip(added, np.array(pieces, "int64").reshape(-1, 4).T, strict=True)))
+            kept = batch.select(names).take(pa.array(rows, pa.int64()))
+            numbers = np.array(pieces, "int64").reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, numbers)], [*names, *added])
+        free_memory()
 
     schema = T.StructType([*keep.schema.fields, *(T.StructField(c, t) for c, t in added.items())])
-    return docs.select(*keep.columns, F.col(text).alias(body)).mapInPandas(cut, schema)
+    return docs.select(*keep.columns, F.col(text).cast("string").alias(body)).mapInArrow(cut, schema)
 
 
 def pack(examples: DataFrame, tokens: str = "length", loss_tokens: str | None = None,
-         max_tokens: int = 2048, max_segments: int = 64, max_loss_tokens: int | None = None,
+         max_tokens: int = 2048, max_segments: int | None = None, max_loss_tokens: int | None = None,
          group: int = 4096) -> DataFrame:
     """``examples`` with ``sequence_id`` and ``offset``, the tokens before it there.
 
     No sequence passes any of the three limits; ``loss_tokens`` names the column with
-    each example's loss-bearing tokens (all of its tokens where None). A null size
+    each example's loss-bearing tokens (all of its tokens where None). Without a limit of
+    their own, neither segments nor loss-bearing tokens close a sequence before its tokens do. A null size
     counts as 0. An example that no empty sequence could hold is an error: cut it
     first. Columns named ``sequence_id`` and ``offset`` are replaced. ``examples``
     are stored once, so keep them narrow.
     """
     examples = store(examples.drop("sequence_id", "offset", "_group"), "pack-examples")
-    limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens], "float64")
+    limits = np.array([max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens], "float64")
     n_groups = max(1, -(-examples.count() // group))
     schema = T.StructType([*examples.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])

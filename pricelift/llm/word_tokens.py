@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space as Unicode defines it; Python's own \s also holds U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -72,50 +74,83 @@ class WordCache:
         return found
 
 
+def distinct_words(words: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The different words of an array, and the place of each word among them."""
+    coded = words.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
+def sums_between(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums of the runs of ``values`` that end before each of ``ends``."""
+    return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
+
+
+class Runs:
+    """Many short runs of token ids in one array."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray):
+        self.ids, self.lengths = ids, np.asarray(lengths, "int64")
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def joined(self, order: np.ndarray) -> Runs:
+        """The runs in another order, with repeats."""
+        n = self.lengths[order]
+        shift = self.starts[order] - (np.cumsum(n) - n)
+        return Runs(self.ids[np.repeat(shift, n) + np.arange(n.sum())], n)
+
+
 class WordIds:
     """Token ids of whole texts, as little-endian 32-bit numbers, for a tokenizer with word ends.
 
     Such a tokenizer ignores white space and case, takes letters, single digits and other
-    characters apart, and closes each part with a token that ends in ``</w>``. Many texts
-    share words, and words share parts: new parts are encoded together, in one line that
-    is cut after every closing token. Words beyond Latin-1 and those that may hold a
-    special string are encoded whole. A full cache starts afresh.
+    characters apart, and closes each part with a token that ends in ``</w>``. Texts
+    share words, and words share parts: each part of many texts is encoded once, in a line
+    with others that is cut after every closing token. Words beyond Latin-1 and those that
+    may hold a special string are encoded whole. Nothing is kept between calls.
     """
 
-    PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+    PARTS = re.compile("\n|'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\na-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
 
-    def __init__(self, definition: str, capacity: int = 400_000):
-        self.library, self.capacity = tokenizer(definition), capacity
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+    def __init__(self, definition: str):
+        self.library = tokenizer(definition)
         vocabulary = self.library.get_vocab(with_added_tokens=True)
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: list[str] | pa.Array) -> list[bytes]:
         """The ids of each text. Pass many texts at a time, as far as memory allows."""
-        words = [bare_words(x) for x in texts]
-        needed = set().union(*words)
-        if len(self.words) > self.capacity:
-            self.words, self.parts = {}, {}
-        self._learn([w for w in needed if w not in self.words])
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = {w: self.PARTS.findall(w.lower()) for w in words if max(w) <= "ÿ" and "<|" not in w}
-        self._learn_parts([p for p in set().union(*plain.values()) if p not in self.parts])
-        self.words.update((w, b"".join(map(self.parts.__getitem__, ps))) for w, ps in plain.items())
-        whole = [w for w in words if w not in plain]
-        self.words.update(zip(whole, self._encode(whole), strict=True))
-
-    def _learn_parts(self, parts: list[str]) -> None:
-        for at in range(0, len(parts), 2000):
-            some = parts[at:at + 2000]
-            line = self._encode([" ".join(some)])[0]
-            ends = 4 * (np.flatnonzero(self.closing[np.frombuffer(line, "<u4")]) + 1)
-            ids = [line[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            self.parts.update(zip(some, ids, strict=True))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        if pc.any(pc.match_substring_regex(texts, SEPARATORS.pattern)).as_py():
+            split = pa.array([bare_words(x) for x in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        words, order = distinct_words(split.flatten())
+        found = self._words(words).joined(order)
+        ends = np.cumsum(sums_between(found.lengths, split.offsets.to_numpy()[1:] - split.offsets[0].as_py()))
+        return [x.tobytes() for x in np.split(found.ids, ends[:-1])] if len(texts) else []
+
+    def _words(self, words: list[str]) -> Runs:
+        whole = [i for i, w in enumerate(words) if "<|" in w or not w.isascii() and max(w) > "ÿ"]
+        apart = set(whole)
+        plain = [i for i in range(len(words)) if i not in apart] if whole else range(len(words))
+        parts = self.PARTS.findall("\n".join([words[i] for i in plain] if whole else words).lower() + "\n") if plain else []
+        names, order = distinct_words(pa.array(parts, pa.string()))
+        encoded = self._parts(names).joined(order)
+        ends = np.flatnonzero(order == names.index("\n")) + 1 if plain else np.zeros(0, int)
+        single = [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(
+            [words[i] for i in whole], add_special_tokens=False)]
+        both = Runs(np.concatenate([encoded.ids, *single]),
+                    np.append(sums_between(encoded.lengths, ends), [len(x) for x in single]))
+        return both.joined(np.argsort([*plain, *whole])) if whole else both
+
+    def _parts(self, parts: list[str]) -> Runs:
+        """The ids of every part; the line break between words has none."""
+        ids, lengths = [np.zeros(0, "<u4")], np.zeros(len(parts), "int64")
+        real = [i for i, p in enumerate(parts) if p != "\n"]
+        for at in range(0, len(real), 500):  # longer lines take the library longer
+            some = real[at:at + 500]
+            line = np.array(self.library.encode_batch_fast([" ".join([parts[i] for i in some])],
+                                                           add_special_tokens=False)[0].ids, "<u4")
+            lengths[some] = np.diff(np.flatnonzero(self.closing[line]) + 1, prepend=0)
+            ids.append(line)
+        return Runs(np.concatenate(ids), lengths)

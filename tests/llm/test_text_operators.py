@@ -90,7 +90,7 @@ def test_pieces_hold_every_token_once_and_sequences_keep_their_limits(docs, empt
 
 def test_word_part_ids_equal_the_library_on_odd_texts():
     with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
-        ids = WordIds(f.read(), capacity=500)
+        ids = WordIds(f.read())
     rng = random.Random(1)
     signs = "abSTdM'’ \n\t\x0b\x1c\x85\xa0.,!19²½ªµºß×÷éÀÿŸñ\u0301ΣσſİK中文🙂\xad\x00\x7f-_"
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(5000)]  # random signs made for the test
@@ -288,3 +288,18 @@ def test_enough_texts_with_digits_are_found_where_they_are_rare(spark):
     docs = spark.createDataFrame(rows + [("copy 1",)] * 4000, "text string")
     texts = pii.sample_texts(docs, rows=50)
     assert len(set(texts)) == len(texts) == 50 and all(re.search("[0-9]", t) for t in texts)
+
+
+def test_sentences_that_follow_a_stop_without_a_blank_are_scored(spark):
+    model = toxicity.SentenceModel({"vile": 4.0}, -2.0)
+    texts = ["fine.vile people", "fine. vile people", "fine!vile", "fine people", None, "", "vile" * 20 + " x"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [round(rows[i].score, 2) for i in range(7)] == [0.88, 0.88, 0.88, 0, 0, 0, 0]
+    assert [(s.start, s.end) for s in rows[0].offending] == [(5, 16)]
+
+
+def test_short_pieces_fill_their_sequences(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "5 + id % 16 AS length")
+    packed = packing.pack(pieces).groupBy("sequence_id").sum("length").collect()
+    assert sum(r[1] for r in packed) / (2048 * len(packed)) > 0.95
