@@ -14,17 +14,24 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricelift.llm.common import free_name
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 BEGINNINGS = (3, 4, 5, 6)
+# A worker remembers so many words of so many characters at most.
+CACHED_WORDS, LONGEST_CACHED = 200_000, 40
+
+OFFENDING = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+                                      T.StructField("score", T.DoubleType())]))
+ARROW_FOUND = pa.struct({"score": pa.float64(), "offending": pa.list_(pa.struct(
+    {"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))})
 
 
 def word_features(word: str) -> list[str]:
@@ -49,13 +56,19 @@ class SentenceModel:
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """Start, end and score of every sentence with a known feature."""
         seen, found = self.seen, False
-        words = text.split()
-        for w in words:
-            if w not in seen:
-                if len(seen) > 400_000:
-                    seen.clear()
-                seen[w] = self.word_weight(w)
-            found = found or seen[w] is not None
+        # Sentences end inside "fine.vile", so words do too.
+        for w in set(text.replace(".", " ").replace("!", " ").replace("?", " ").split()):
+            if w in seen:
+                known = seen[w]
+            else:
+                known = self.word_weight(w)
+                if len(w) <= LONGEST_CACHED:
+                    if len(seen) >= CACHED_WORDS:
+                        seen.clear()
+                    seen[w] = known
+            if known is not None:
+                found = True
+                break
         if not found:
             return []
         out = []
@@ -142,21 +155,21 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text",
     """``docs`` with ``score`` (0 to 1) and ``offending``, its sentences scored 0.5 or more.
 
     Every whole text is scored; a null or empty one has score 0. ``offending`` holds
-    start, end (code points) and score. Columns with these names are replaced.
+    start, end (code points) and score. Columns with these names are replaced. Only texts
+    go to the Python workers, and only scores come back.
     """
-    keep = docs.drop("score", "offending") if keep_text else docs.drop(text, "score", "offending")
-    body = text if keep_text else free_name(keep, "_text")
     shared = docs.sparkSession.sparkContext.broadcast(SentenceModel(model.weights, model.bias))
+    found = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("offending", OFFENDING)])
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            found = [shared.value.sentences(x) if x else [] for x in pdf[body]]
-            yield (pdf if keep_text else pdf.drop(columns=body)).assign(
-                score=[float(1 - np.prod([1 - p for *_, p in s])) for s in found],
-                offending=[[{"start": a, "end": b, "score": p} for a, b, p in s if p >= 0.5] for s in found])
-
-    schema = T.StructType([*keep.schema.fields, T.StructField("score", T.DoubleType()), T.StructField(
-        "offending", T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField(
-            "end", T.IntegerType()), T.StructField("score", T.DoubleType())])))])
-    rows = keep if keep_text else docs.select(*keep.columns, F.col(text).alias(body))
-    return rows.mapInPandas(scored, schema)
+    @F.arrow_udf(found)
+    def scored(texts: pa.Array) -> pa.Array:
+        rows = []
+        for x in texts:
+            sentences = shared.value.sentences(x.as_py() or "")
+            rows.append({"score": float(1 - np.prod([1 - p for *_, p in sentences])),
+                         "offending": [{"start": a, "end": b, "score": p} for a, b, p in sentences if p >= 0.5]})
+        return pa.array(rows, ARROW_FOUND)
+
+    keep = docs.drop("score", "offending") if keep_text else docs.drop(text, "score", "offending")
+    result = free_name(docs, "_toxicity")
+    return docs.withColumn(result, scored(F.col(text))).select(*keep.columns, f"{result}.score", f"{result}.offending")
