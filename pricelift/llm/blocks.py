@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from pricelift.llm.common import free_memory
 from pricelift.session import checkpoint_dir
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def _packed(parts: list[pa.RecordBatch], number: int, size: int) -> pa.RecordBatch:
@@ -52,6 +53,7 @@ class TextBlocks:
                     held.append(batch.slice(start))
             if held:
                 yield _packed(held, number, size)
+            free_memory()
 
         self.spark, self.name = docs.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
         path = f"{checkpoint_dir(self.spark)}/pricelift-llm/{self.name}"
@@ -79,6 +81,8 @@ class TextBlocks:
                     out = f(batch.column("block")[i].as_py(), rows, told or [])
                     yield from (out if isinstance(out, pa.Table) else pa.Table.from_pandas(
                         out, preserve_index=False)).combine_chunks().to_batches()
+                    del rows, told, out
+            free_memory()
 
         blocks = self.table.select("block", "data")
         if asked:

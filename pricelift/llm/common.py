@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import ctypes.util
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pricelift.session import checkpoint_dir
@@ -42,3 +45,13 @@ def hash_share(column: str, rows: int, df: DataFrame) -> F.Column:
     """
     share = min(1.0, rows / max(df.count(), 1))
     return F.pmod(F.xxhash64(column), F.lit(1 << 62)) < F.lit(int(share * (1 << 62)))
+
+
+def free_memory() -> None:
+    """Give memory that this worker no longer uses back to the system, where its C library can.
+
+    A worker lives on from task to task, and its executor's limit counts what it has kept."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(ctypes.util.find_library("c")), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -19,14 +19,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricelift.llm.blocks import TextBlocks
-from pricelift.llm.common import store
+from pricelift.llm.common import free_memory, store
 
 WIDTH = 50
 CORE = 34
-BUCKET_HASHES = 2_000_000
+BUCKET_HASHES = 4_000_000
 LAST = np.iinfo("int64").max
 SENT = "block long, bucket int, n int, hashes binary, extra binary"
 MEASURES = {"n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType(), "kept_sha256": T.StringType()}
@@ -70,6 +70,16 @@ def suffix_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return whole, core
 
 
+def bucket_count(hashes: int) -> int:
+    """Into how many buckets ``hashes`` go, so that none has more than about ``BUCKET_HASHES``.
+
+    A block sends a row per bucket, so the number only changes in large steps."""
+    buckets = 256
+    while buckets * BUCKET_HASHES < hashes:
+        buckets *= 8
+    return buckets
+
+
 def pack_numbers(a: np.ndarray) -> bytes:
     """Sorted or small numbers, compressed by byte planes."""
     return pa.compress(np.ascontiguousarray(a.astype("u8").view("u1").reshape(-1, 8).T), codec="zstd", asbytes=True)
@@ -180,8 +190,12 @@ def ask(sent: DataFrame, round_: int) -> DataFrame:
             bit[order] = np.repeat(np.minimum.reduceat(extra[order], starts), sizes) < extra[order]
         else:
             bit[order] = np.repeat((sizes > 1) | (np.maximum.reduceat(extra[order], starts) > 0), sizes)
-        return pdf[["block", "bucket", "n"]].assign(round=round_, bits=[
+        answers = pdf[["block", "bucket", "n"]].assign(round=round_, bits=[
             np.packbits(b).tobytes() for b in np.split(bit, np.cumsum(n)[:-1])])
+        if len(hashes) > BUCKET_HASHES // 4:
+            del pdf, hashes, extra, order, new, starts, sizes, bit
+            free_memory()
+        return answers
 
     return sent.groupBy("bucket").applyInPandas(resolve, "block long, round int, bucket int, n int, bits binary")
 
@@ -220,7 +234,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
                            *(T.StructField(c, t) for c, t in MEASURES.items())])
     with TextBlocks(docs, text) as blocks:
         samples = blocks.bytes // 9 + 1  # a sample is the least of 17, so every ninth position has one
-        bits, buckets = min(63, samples.bit_length() + 10), -(-samples // BUCKET_HASHES)
+        bits, buckets = min(63, samples.bit_length() + 10), bucket_count(samples)
 
         def samples_of(number: int, rows: pa.Table, _: list) -> pd.DataFrame:
             keys = Block(rows, text, key, bits).samples
@@ -235,7 +249,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
             block = Block(rows, text, key, bits)
             runs, keys = block.runs(received(answers, 1))
             _, keys = block.singles(runs[~keys.earlier(received(answers, 2))])
-            return send(keys, number, buckets, 64, keys.least)
+            return send(keys, number, many, 64, keys.least)
 
         def cut(_: int, rows: pa.Table, answers: list) -> pa.Table:
             block = Block(rows, text, key, bits)
@@ -250,5 +264,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kee
 
         answers = store(ask(blocks.map(samples_of, SENT), 1), "suffix-samples")
         answers = answers.union(store(ask(blocks.map(runs_of, SENT, answers), 2), "suffix-runs"))
+        # A run has up to 32 suffixes, so single ones may need more buckets.
+        runs = answers.where("round = 2").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        many = bucket_count(min(32 * runs, blocks.bytes))
         answers = answers.union(store(ask(blocks.map(singles_of, SENT, answers), 3), "suffixes"))
         return store(blocks.map(cut, schema, answers), "without-repeats")
