@@ -11,34 +11,42 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from pricelift.llm.common import free_name
-from pricelift.llm.word_tokens import WordCache, space_led_words, tokenizer
+from pricelift.llm.word_tokens import WordCache, distinct_words, space_led_words, sums_between, tokenizer
+
+#: The words of about so many characters are looked up together.
+TOGETHER = 8_000_000
+# Longer words are neither counted nor broadcast.
+LONGEST_FREQUENT = 40
 
 _CACHES: dict[int, WordCache] = {}
 
 
-def frequent_words(docs: DataFrame, text: str = "text", size: int = 50_000,
+def frequent_words(docs: DataFrame, text: str = "text", size: int = 50_000, share: int = 16,
                    per_task: int = 5_000, memory: int = 300_000) -> list[str]:
-    """The ``size`` most frequent space-led words of all texts, nearly.
+    """The ``size`` most frequent short space-led words of one text in ``share``, nearly.
 
-    Every task counts all its words, forgets the rare half whenever it holds more
-    than ``memory`` of them, and reports ``per_task``. The choice decides speed only.
+    The texts are taken by hash. Every task counts their words, forgets the rare half whenever it holds
+    more than ``memory`` of them, and reports ``per_task``. The choice decides speed only.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for pdf in batches:
             for x in pdf["text"]:
-                seen.update(space_led_words(x))
+                seen.update([w for w in space_led_words(x) if len(w) <= LONGEST_FREQUENT])
                 if len(seen) > memory:
                     seen = Counter(dict(seen.most_common(memory // 2)))
         top = heapq.nlargest(per_task, seen.items(), key=lambda kv: kv[1])
         yield pd.DataFrame(top, columns=["word", "n"])
 
-    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    texts = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).where("text is not null")
     return [r.word for r in texts.mapInPandas(count, "word string, n long").groupBy("word")
             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()]
 
@@ -68,8 +76,14 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", frequent:
             _CACHES[key] = WordCache(lambda new: map(len, encode(new, add_special_tokens=False)), table)
         lengths = _CACHES[key]
         for pdf in batches:
-            yield pdf.assign(**{into: [sum(lengths(space_led_words(x))) if x else 0
-                                       for x in pdf[body]]}).drop(columns=body)
+            texts, counts = pdf[body].fillna("").tolist(), []
+            group = np.cumsum([len(x) for x in texts], dtype="int64") // TOGETHER
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+                words = [space_led_words(texts[i]) if texts[i] else [] for i in some]
+                distinct, order = distinct_words(pa.array(chain.from_iterable(words), pa.string()))
+                sizes = np.array(lengths(distinct), "int64")[order]
+                counts.append(sums_between(sizes, np.cumsum([len(w) for w in words], dtype="int64")))
+            yield pdf.drop(columns=body).assign(**{into: np.concatenate(counts)})
 
     schema = T.StructType([*keep.schema.fields, T.StructField(into, T.LongType())])
     return docs.select(*keep.columns, F.col(text).alias(body)).mapInPandas(count, schema)
