@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import ctypes.util
 import uuid
 
 import pyarrow as pa
@@ -52,6 +51,5 @@ def free_memory() -> None:
 
     A worker lives on from task to task, and its executor's limit counts what it has kept."""
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(ctypes.util.find_library("c")), "malloc_trim", None)
-    if trim:
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
