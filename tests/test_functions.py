@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelift.functions import (clean_number, normalize_label, null_missing, parse_date,
-                                 round_half_even, round_quantity, safe_div)
+                                 round_half_even, round_quantity, safe_div, strip_edges)
 
 
 def one_col(spark, values, expr, kind="string"):
@@ -26,6 +26,12 @@ def test_labels_strip_unicode_edges_and_lower(spark):
     assert out == ["delivered", "gold", "in transit", "nan", "north"]
 
 
+def test_every_kind_of_white_space_is_stripped_from_the_edges_only(spark):
+    spaces = [chr(i) for i in range(1, 0x3001) if chr(i).isspace() and not 0x1c <= i <= 0x1f]
+    values = [f"{s}a{s}b{s}{s}" for s in spaces] + ["\u200ba\x1c", "", "\n \t"]
+    assert one_col(spark, values, strip_edges) == [f"a{s}b" for s in spaces] + ["\u200ba\x1c", "", ""]
+
+
 @pytest.mark.parametrize("raw,expected", [
     ("9,50", 9.5), (" 12.5 ", 12.5), ("1,234.50", None), ("12.00 EUR", None), ("0x1F", None),
     ("inf", None), ("1e999", None), ("three", None), ("10%", None), ("1e3", 1000.0),

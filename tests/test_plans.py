@@ -1,5 +1,6 @@
 """Plan-shape checks: the work a job asks for runs where it should."""
 
+from pricelift.functions.numbers import NUMBER_PATTERN
 from pricelift.operators import cleaning
 from pricelift.sources import tables
 
@@ -24,6 +25,15 @@ def test_single_block_scan_is_spread_before_cleaning(spark, small_dir, tmp_path)
     assert clean.exceptAll(unspread).count() == 0
 
 
+def test_filters_do_not_parse_the_sales_lines_again(spark, tmp_path):
+    spark.createDataFrame([], "order_id long, line_no int, customer_id string, product_id string, order_date string, "
+                              "quantity string, unit_price string, discount_applied string, delivery_status string, "
+                              "payment_method string, region string, loaded_at timestamp").write.parquet(str(tmp_path / "sales"))
+    clean = cleaning.clean_sales(spark.read.parquet(str(tmp_path / "sales"))).where("quantity * unit_price >= 0")
+    plan = "\n".join(_optimized(clean))
+    assert plan.count(NUMBER_PATTERN) == 3  # quantity, unit price and discount
+
+
 def test_many_block_input_is_not_shuffled(spark, tmp_path):
     path = str(tmp_path / "tables")
     cores = spark.sparkContext.defaultParallelism
