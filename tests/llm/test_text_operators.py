@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -60,6 +61,19 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(docs, empty):
     assert byte_bpe.encode_documents(empty, ranks).count() == 0
 
 
+def test_words_are_merged_alike_together_and_alone(monkeypatch):
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    library, merges, rng = tiktoken.Encoding("test", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}), byte_bpe.Merges(ranks), random.Random(3)
+    words = ["".join(rng.choice("aaab ceinthé\n") for _ in range(rng.randint(1, 400))) for _ in range(200)]
+    expected = [library.encode_ordinary(w) for w in words]
+    for longest in (0, 200, 5000):  # all alone, some, all together
+        monkeypatch.setattr(byte_bpe, "LONG_WORD", longest)
+        ids, sizes = merges.encode([w.encode() for w in words])
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_pieces_hold_every_token_once_and_sequences_keep_their_limits(docs, empty):
     import numpy as np
     from tokenizers import Tokenizer
