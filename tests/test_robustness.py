@@ -30,6 +30,12 @@ def test_a_rare_level_keeps_its_coefficient(spark):
     assert sum(v for k, v in c.items() if k != "price") == pytest.approx(0, abs=1e-6)
 
 
+def test_a_median_within_a_bracket_of_one_value_needs_no_second_pass(spark, monkeypatch):
+    monkeypatch.delattr(preprocess, "Window")  # only the second pass ranks values
+    rows = spark.range(1, 1000).select((F.col("id") % 500 > 100).cast("int").alias("x"))
+    assert preprocess.exact_medians(rows, {"x": F.col("x")}) == {"x": 1.0}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 4999, 30_000])
 def test_exact_medians(spark, n):
     values = [float((i * 7919) % 1009) / 7 for i in range(n)]
