@@ -2,6 +2,7 @@
 
 from pricelift.functions.numbers import NUMBER_PATTERN
 from pricelift.operators import cleaning
+from pricelift.plans import models
 from pricelift.sources import tables
 
 
@@ -41,3 +42,8 @@ def test_many_block_input_is_not_shuffled(spark, tmp_path):
      .repartition(cores).write.parquet(f"{path}/sales_data.parquet"))
     df = tables.spread(tables.read_table(spark, path, "sales_data"))
     assert not any("Repartition" in line for line in _optimized(df))
+
+
+def test_design_rows_are_prepared_once(spark, small_dir):
+    matrix = models.revenue_design_matrix(spark, small_dir)
+    assert "InMemoryTableScan" in matrix._jdf.queryExecution().executedPlan().toString()
