@@ -47,3 +47,10 @@ def test_many_block_input_is_not_shuffled(spark, tmp_path):
 def test_design_rows_are_prepared_once(spark, small_dir):
     matrix = models.revenue_design_matrix(spark, small_dir)
     assert "InMemoryTableScan" in matrix._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_collinearity_check_leaves_nothing_cached(spark, small_dir):
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    models.design_collinearity_check(spark, small_dir)
+    assert cached() == before
