@@ -44,6 +44,18 @@ def test_many_block_input_is_not_shuffled(spark, tmp_path):
     assert not any("Repartition" in line for line in _optimized(df))
 
 
+def test_rows_of_one_row_group_are_spread_over_all_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "tables")
+    rows = spark.range(1 << 21).selectExpr("id AS order_id", "1 AS line_no", "uuid() AS note").coalesce(1)
+    rows.write.option("parquet.block.size", 1 << 30).parquet(f"{path}/sales_data.parquet")
+    table = tables.read_table(spark, path, "sales_data")
+    assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism and tables.uneven(table, 8)
+    for limit in (1 << 30, 1 << 20):  # below and above the size up to which few tasks are spread
+        monkeypatch.setattr(tables, "SPREAD_BYTES", limit)
+        df = tables.spread(table)
+        assert not tables.uneven(df, 8) and df.count() == 1 << 21
+
+
 def test_design_rows_are_prepared_once(spark, small_dir):
     matrix = models.revenue_design_matrix(spark, small_dir)
     assert "InMemoryTableScan" in matrix._jdf.queryExecution().executedPlan().toString()
