@@ -60,7 +60,8 @@ def test_round_half_even_like_numpy(spark):
     ("2021-08-22", dt.date(2021, 8, 22)), ("2021-8-2", dt.date(2021, 8, 2)),
     ("31-02-2024", None), ("29-02-2024", dt.date(2024, 2, 29)), ("TBD", None),
     ("1/2/2024 10:30", None), ("01-02/2024", None), (" 01-02-2024", None), (None, None),
-    ("13-13-2024", None), ("2024-13-01", None),
+    ("13-13-2024", None), ("2024-13-01", None), ("01-02-2024\n", None), ("2024-02-01\n", None),
+    ("01/02.2024", None), ("2021", None), ("1.02.2024", dt.date(2024, 2, 1)),
 ])
 def test_parse_date(spark, raw, expected):
     assert one_col(spark, [raw], parse_date) == [expected]
